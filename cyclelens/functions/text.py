@@ -37,9 +37,9 @@ def parse_ticker_list(items: Column) -> Column:
 
 def two_decimals(value: Column) -> Column:
     """Exactly two decimals, half-even rounding of the binary value, no grouping; '-' for negatives."""
-    return F.format_number(value, "0.00")
+    return F.call_function("format_number", value, F.lit("0.00"))
 
 
 def signed_two_decimals(value: Column) -> Column:
     """As :func:`two_decimals`, with a '+' in front of values that are not negative."""
-    return F.format_number(value, "+0.00;-0.00")
+    return F.call_function("format_number", value, F.lit("+0.00;-0.00"))

@@ -176,3 +176,261 @@ FROM (SELECT *, CAST(row_number() OVER (PARTITION BY cycle_month
       FROM summary WHERE observations >= 5 AND avg_return_pct IS NOT NULL)
 WHERE rank <= 10""",
 )
+
+
+# Dashboard as of 2026-12-11 with month 12 and lookback 10: the horizon starts on
+# 2013-12-01 (December 1 before 2026 - max(10 + 2, 12)).
+def dashboard_ctes(as_of: str = "2026-12-11", start: str = "2013-12-01", month: int = 12,
+                   lookback: int = 10, completed_only: bool = False) -> list[str]:
+    eligible = "h_cycles WHERE is_complete" if completed_only else "h_cycles"
+    return SOURCE_CTES + [
+        f"horizon AS (SELECT * FROM closes WHERE trade_date BETWEEN DATE '{start}' AND DATE '{as_of}')"
+    ] + schedule_ctes("horizon", "h_") + [
+        f"""
+sel AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY cycle_year DESC) AS rk
+    FROM (SELECT * FROM {eligible}) WHERE cycle_month = {month}) WHERE rk <= {lookback}
+)""",
+        f"""
+sel_all AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, cycle_month ORDER BY cycle_year DESC) AS rk
+    FROM (SELECT * FROM {eligible})) WHERE rk <= {lookback}
+)""",
+        """
+h_prev AS (
+  SELECT ticker, trade_date, close,
+         lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close,
+         row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS day_no
+  FROM horizon
+)""",
+        """
+h_daily AS (
+  SELECT ticker, trade_date, close, prev_close,
+         CASE WHEN prev_close = 0 THEN NULL ELSE close / prev_close - 1 END AS daily_return
+  FROM h_prev WHERE day_no > 1
+)""",
+        """
+pooled AS (
+  SELECT s.ticker, s.cycle_year, s.cycle_month, d.trade_date, d.daily_return
+  FROM sel s JOIN h_daily d
+    ON d.ticker = s.ticker AND d.trade_date > s.start_date AND d.trade_date <= s.end_date
+)""",
+        """
+pooled_all AS (
+  SELECT s.ticker, s.cycle_year, s.cycle_month, d.trade_date, d.daily_return
+  FROM sel_all s JOIN h_daily d
+    ON d.ticker = s.ticker AND d.trade_date > s.start_date AND d.trade_date <= s.end_date
+)""",
+        f"""
+trail AS (
+  SELECT c.* FROM h_cycles c
+  JOIN (SELECT ticker, max(cycle_year) AS max_year FROM h_cycles GROUP BY ticker) m USING (ticker)
+  WHERE c.cycle_year > m.max_year - {lookback}
+)""",
+        f"""
+padded AS (
+  SELECT * FROM trail
+  UNION ALL
+  SELECT y.ticker, y.cycle_year, 1, 'Jan', NULL::DATE, NULL::DATE, NULL::DOUBLE, NULL::DOUBLE,
+         NULL::DOUBLE, NULL::BOOLEAN
+  FROM (SELECT ticker, CAST(unnest(range(max_year - {lookback - 1}, max_year + 1)) AS INTEGER) AS cycle_year
+        FROM (SELECT ticker, max(cycle_year) AS max_year FROM trail GROUP BY ticker)) y
+  WHERE NOT EXISTS (SELECT 1 FROM trail t WHERE t.ticker = y.ticker AND t.cycle_year = y.cycle_year)
+)""",
+        """
+cmonths AS (
+  SELECT DISTINCT ticker, cycle_year, cycle_month, cycle_label, end_date FROM padded
+  WHERE ticker IS NOT NULL AND cycle_year IS NOT NULL AND cycle_month IS NOT NULL
+    AND cycle_label IS NOT NULL AND end_date IS NOT NULL
+)""",
+        """
+segs AS (
+  SELECT ticker, cycle_year, cycle_month, any_value(cycle_label) AS cycle_label,
+         any_value(end_date) AS expiry, min(trade_date) AS start_date, max(trade_date) AS end_date,
+         arg_min(prev_close, trade_date) AS base_close, arg_max(close, trade_date) AS end_close,
+         CAST(row_number() OVER (PARTITION BY ticker, cycle_year, cycle_month ORDER BY min(trade_date))
+              AS INTEGER) AS segment_no
+  FROM (SELECT h.ticker, m.cycle_year, m.cycle_month, m.cycle_label, m.end_date,
+               date_trunc('week', h.trade_date) AS week_start, h.trade_date, h.close, h.prev_close
+        FROM h_prev h JOIN cmonths m
+          ON h.ticker = m.ticker AND year(h.trade_date) = m.cycle_year
+         AND month(h.trade_date) = m.cycle_month)
+  GROUP BY ticker, cycle_year, cycle_month, week_start
+)""",
+        """
+seg_flags AS (
+  SELECT *, coalesce(lag(is_opex) OVER (PARTITION BY ticker, cycle_year, cycle_month
+                                        ORDER BY segment_no), false) AS after_opex
+  FROM (SELECT *, start_date <= expiry AND expiry <= end_date AS is_opex FROM segs)
+)""",
+        """
+buckets AS (
+  SELECT *, 'week_1' AS bucket_key, 'Week 1' AS bucket_label, 1 AS bucket_order
+  FROM seg_flags WHERE segment_no = 1
+  UNION ALL SELECT *, 'week_2', 'Week 2', 2 FROM seg_flags WHERE segment_no = 2
+  UNION ALL SELECT *, 'opex_week', 'OPEX Week', 3 FROM seg_flags WHERE is_opex
+  UNION ALL SELECT *, 'post_opex_week', 'Post-OPEX Week', 4 FROM seg_flags WHERE after_opex
+)""",
+        """
+bucket_returns AS (
+  SELECT ticker, cycle_year, cycle_month, cycle_label, bucket_key, bucket_label, bucket_order,
+         start_date, end_date,
+         CASE WHEN base_close = 0 THEN NULL ELSE (end_close / base_close - 1) * 100 END AS return_pct
+  FROM buckets WHERE base_close IS NOT NULL
+)""",
+        """
+by_month AS (
+  SELECT ticker, cycle_month, cycle_label, bucket_key, bucket_label, bucket_order,
+         count(return_pct) AS observations, avg(return_pct) AS mean_return_pct,
+         stddev_samp(return_pct) AS std_return_pct
+  FROM bucket_returns
+  GROUP BY ticker, cycle_month, cycle_label, bucket_key, bucket_label, bucket_order
+)""",
+        f"""
+ytd_years AS (
+  SELECT ticker, year, rk = 1 AS is_current
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY year DESC) AS rk,
+               count(*) OVER (PARTITION BY ticker) AS n_years
+        FROM (SELECT DISTINCT ticker, CAST(year(trade_date) AS INTEGER) AS year FROM h_daily))
+  WHERE rk <= {lookback + 1} AND n_years >= 2
+)""",
+        """
+ytd_paths AS (
+  SELECT d.ticker, y.year, CAST(row_number() OVER w AS INTEGER) AS trading_day_of_year,
+         d.trade_date, d.daily_return,
+         (product(1 + coalesce(d.daily_return, 0)) OVER w - 1) * 100 AS cum_return_pct
+  FROM h_daily d JOIN ytd_years y ON d.ticker = y.ticker AND year(d.trade_date) = y.year
+  WINDOW w AS (PARTITION BY d.ticker, y.year ORDER BY d.trade_date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)""",
+        """
+ytd_prior AS (
+  SELECT p.ticker, p.trading_day_of_year, avg(p.cum_return_pct) AS mean_cum_return_pct,
+         count(*) AS years
+  FROM ytd_paths p JOIN ytd_years y ON p.ticker = y.ticker AND p.year = y.year AND NOT y.is_current
+  GROUP BY p.ticker, p.trading_day_of_year
+)""",
+    ]
+
+
+def metrics_select(cycles: str, days: str, months: str) -> str:
+    return f"""
+SELECT t.ticker, m.cycle_month, coalesce(c.n, 0) AS observations, c.mean_return_pct,
+       c.std_return_pct, d.sd * 100 AS daily_vol_pct,
+       CASE WHEN d.sd = 0 THEN NULL ELSE d.mu / d.sd * sqrt(252) END AS annualized_sharpe
+FROM (SELECT DISTINCT ticker FROM horizon) t
+CROSS JOIN (SELECT CAST(unnest({months}) AS INTEGER) AS cycle_month) m
+LEFT JOIN (SELECT ticker, cycle_month, count(*) AS n, avg(return_pct) AS mean_return_pct,
+                  stddev_samp(return_pct) AS std_return_pct FROM {cycles}
+           GROUP BY ticker, cycle_month) c
+  ON c.ticker = t.ticker AND c.cycle_month = m.cycle_month
+LEFT JOIN (SELECT ticker, cycle_month, avg(daily_return) AS mu, stddev_samp(daily_return) AS sd
+           FROM {days} GROUP BY ticker, cycle_month) d
+  ON d.ticker = t.ticker AND d.cycle_month = m.cycle_month"""
+
+
+def _sign_class(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 'missing' WHEN {c} > 0 THEN 'positive' "
+            f"WHEN {c} < 0 THEN 'negative' ELSE 'zero' END")
+
+
+DASH = dashboard_ctes()
+HISTORY_HORIZON_SQL = statement(DASH, "SELECT * FROM horizon")
+HORIZON_CYCLES_SQL = statement(DASH, "SELECT * FROM h_cycles")
+LAST_N_CYCLES_SQL = statement(DASH, "SELECT * FROM sel")
+DAILY_RETURNS_SQL = statement(DASH, "SELECT * FROM h_daily")
+CYCLE_DAILY_RETURNS_SQL = statement(DASH, "SELECT * FROM pooled")
+MONTH_METRICS_SQL = statement(DASH, metrics_select("sel", "pooled", "[12]"))
+MONTH_METRICS_ALL_SQL = statement(DASH, metrics_select("sel_all", "pooled_all", "range(1, 13)"))
+COMPLETED_MONTH_METRICS_SQL = statement(
+    dashboard_ctes(completed_only=True), metrics_select("sel", "pooled", "[12]")
+)
+TRAILING_YEARS_SQL = statement(DASH, "SELECT * FROM trail")
+PAD_MISSING_YEARS_SQL = statement(DASH, "SELECT * FROM padded")
+MONTHLY_COMPARISON_SQL = statement(DASH, f"""
+SELECT ticker, cycle_month, {_MONTHS}[cycle_month] AS cycle_label, count(return_pct) AS observations,
+       avg(return_pct) AS mean_return_pct, stddev_samp(return_pct) AS std_return_pct
+FROM padded GROUP BY ticker, cycle_month""")
+YEAR_MONTH_MATRIX_SQL = statement(DASH, "SELECT ticker, cycle_year, " + ", ".join(
+    f"max(return_pct) FILTER (WHERE cycle_month = {i + 1}) AS \"{m}\""
+    for i, m in enumerate(["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"])
+) + " FROM padded GROUP BY ticker, cycle_year")
+RETURN_DOMAIN_SQL = statement(DASH, """
+SELECT ticker,
+       CASE WHEN lo IS NULL THEN -1.0 WHEN lo >= 0 THEN 0.0 ELSE lo END AS zmin,
+       CASE WHEN lo IS NULL THEN 1.0 WHEN lo >= 0 THEN (CASE WHEN hi = 0 THEN 1.0 ELSE hi END)
+            WHEN hi <= 0 THEN 0.0 ELSE hi END AS zmax,
+       CASE WHEN lo < 0 AND hi > 0 THEN abs(lo) / (hi - lo) END AS zero_point
+FROM (SELECT ticker, min(return_pct) AS lo, max(return_pct) AS hi FROM padded GROUP BY ticker)""")
+CYCLE_MONTHS_SQL = statement(DASH, "SELECT * FROM cmonths")
+WEEK_SEGMENTS_SQL = statement(
+    DASH, "SELECT ticker, cycle_year, cycle_month, segment_no, start_date, end_date FROM segs"
+)
+WEEK_BUCKETS_SQL = statement(DASH, """
+SELECT ticker, cycle_year, cycle_month, bucket_key, bucket_label, bucket_order, segment_no,
+       start_date, end_date FROM buckets""")
+WEEK_BUCKET_RETURNS_SQL = statement(DASH, "SELECT * FROM bucket_returns")
+WEEKLY_SUMMARY_SQL = statement(DASH, """
+SELECT ticker, bucket_key, bucket_label, bucket_order, count(return_pct) AS observations,
+       avg(return_pct) AS mean_return_pct, stddev_samp(return_pct) AS std_return_pct,
+       avg(CASE WHEN return_pct IS NULL THEN NULL WHEN return_pct > 0 THEN 1.0 ELSE 0.0 END) * 100
+         AS win_rate
+FROM bucket_returns GROUP BY ticker, bucket_key, bucket_label, bucket_order""")
+WEEKLY_BY_MONTH_SQL = statement(DASH, "SELECT * FROM by_month")
+MONTH_BUCKET_MATRIX_SQL = statement(DASH, f"""
+SELECT t.ticker, m.cycle_month, {_MONTHS}[m.cycle_month] AS cycle_label,
+       max(mean_return_pct) FILTER (WHERE bucket_key = 'week_1') AS week_1_mean,
+       max(mean_return_pct) FILTER (WHERE bucket_key = 'week_2') AS week_2_mean,
+       max(mean_return_pct) FILTER (WHERE bucket_key = 'opex_week') AS opex_week_mean,
+       max(mean_return_pct) FILTER (WHERE bucket_key = 'post_opex_week') AS post_opex_week_mean,
+       max(std_return_pct) FILTER (WHERE bucket_key = 'week_1') AS week_1_std,
+       max(std_return_pct) FILTER (WHERE bucket_key = 'week_2') AS week_2_std,
+       max(std_return_pct) FILTER (WHERE bucket_key = 'opex_week') AS opex_week_std,
+       max(std_return_pct) FILTER (WHERE bucket_key = 'post_opex_week') AS post_opex_week_std
+FROM (SELECT DISTINCT ticker FROM by_month) t
+CROSS JOIN (SELECT CAST(unnest(range(1, 13)) AS INTEGER) AS cycle_month) m
+LEFT JOIN by_month b ON b.ticker = t.ticker AND b.cycle_month = m.cycle_month
+GROUP BY t.ticker, m.cycle_month""")
+YTD_YEARS_SQL = statement(DASH, "SELECT * FROM ytd_years")
+YTD_PATHS_SQL = statement(DASH, "SELECT * FROM ytd_paths")
+YTD_PRIOR_MEAN_SQL = statement(DASH, "SELECT * FROM ytd_prior")
+YTD_OVERLAY_SQL = statement(DASH, """
+SELECT p.ticker, 'prior_mean' AS series, p.trading_day_of_year, p.mean_cum_return_pct AS cum_return_pct,
+       s.first_year, s.last_year
+FROM ytd_prior p
+JOIN (SELECT ticker, min(year) AS first_year, max(year) AS last_year FROM ytd_years
+      WHERE NOT is_current GROUP BY ticker) s USING (ticker)
+UNION ALL
+SELECT p.ticker, 'current', p.trading_day_of_year, p.cum_return_pct, p.year, p.year
+FROM ytd_paths p JOIN ytd_years y ON p.ticker = y.ticker AND p.year = y.year AND y.is_current""")
+SIGNED_INTENSITY_SQL = statement(DASH, """
+SELECT ticker, cycle_year, cycle_month, return_pct,
+       CASE WHEN return_pct IS NULL THEN NULL WHEN return_pct >= 0 THEN 'gain' ELSE 'loss' END AS sign,
+       CASE WHEN return_pct IS NULL THEN NULL
+            WHEN return_pct >= 0 THEN (CASE WHEN g = 0 THEN 0.0 ELSE return_pct / g END)
+            ELSE return_pct / l END AS intensity
+FROM (SELECT *, max(CASE WHEN return_pct >= 0 THEN return_pct END) OVER (PARTITION BY ticker) AS g,
+                min(CASE WHEN return_pct < 0 THEN return_pct END) OVER (PARTITION BY ticker) AS l
+      FROM sel)""")
+MONTH_VS_MEAN_SQL = statement(DASH, """
+SELECT ticker, cycle_year, cycle_month, return_pct,
+       avg(return_pct) OVER (PARTITION BY ticker) AS mean_return_pct FROM sel""")
+CYCLE_REPORT_SQL = statement(DASH, f"""
+SELECT ticker, cycle_year, cycle_month,
+       coalesce(strftime(start_date, '%Y-%m-%d'), '') AS start_date_text,
+       coalesce(strftime(end_date, '%Y-%m-%d'), '') AS end_date_text,
+       coalesce(printf('%.2f', start_close), '') AS start_close_text,
+       coalesce(printf('%.2f', end_close), '') AS end_close_text,
+       coalesce(printf('%.2f', return_pct), '—') AS return_text,
+       {_sign_class('return_pct')} AS return_class
+FROM sel""")
+METRICS_REPORT_SQL = statement(DASH, f"""
+SELECT ticker, cycle_month,
+       coalesce(printf('%+.2f', mean_return_pct) || '%', 'N/A') AS mean_text,
+       coalesce(printf('%.2f', std_return_pct) || '%', 'N/A') AS std_text,
+       coalesce(printf('%.2f', daily_vol_pct) || '%', 'N/A') AS vol_text,
+       coalesce(printf('%.2f', annualized_sharpe), 'N/A') AS sharpe_text,
+       {_sign_class('mean_return_pct')} AS mean_class
+FROM ({metrics_select("sel", "pooled", "[12]")})""")
