@@ -36,3 +36,16 @@ def serving_month(trade_date: Column) -> Column:
     return F.when(trade_date <= third_friday(month_start), month_start).otherwise(
         F.add_months(month_start, 1)
     )
+
+
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(instant: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def local_date(instant: Column, zone: Column) -> Column:
+    """Calendar date of a timestamp in the IANA time zone ``zone``, whatever the session time zone."""
+    return utc_date(F.from_utc_timestamp(instant, zone))

@@ -434,3 +434,147 @@ SELECT ticker, cycle_month,
        coalesce(printf('%.2f', annualized_sharpe), 'N/A') AS sharpe_text,
        {_sign_class('mean_return_pct')} AS mean_class
 FROM ({metrics_select("sel", "pooled", "[12]")})""")
+
+
+def _ticker_items(list_expr: str) -> str:
+    """Normalized non-empty ticker items of a list of raw strings, in order, repeats kept."""
+    return (
+        f"list_filter(list_transform(flatten(list_transform(list_filter({list_expr}, lambda a: a IS NOT NULL), "
+        f"lambda a: string_split(a, ','))), lambda x: upper({_trim('x')})), lambda x: x <> '')"
+    )
+
+
+TICKER_UNIVERSE_SQL = f"""
+SELECT DISTINCT list_id, ticker
+FROM (SELECT list_id, unnest({_ticker_items('[raw]')}) AS ticker FROM watchlists)"""
+
+RUNS_CTE = f"""
+run_items AS (
+  SELECT run_id, unnest(items) AS ticker, generate_subscripts(items, 1) AS pos
+  FROM (SELECT run_id, {_ticker_items('ticker_args')} AS items FROM study_runs)
+),
+run_lists AS (
+  SELECT run_id, list(ticker ORDER BY pos) AS tickers
+  FROM (SELECT run_id, ticker, min(pos) AS pos FROM run_items GROUP BY run_id, ticker)
+  GROUP BY run_id
+),
+runs_checked AS (
+  SELECT r.run_id,
+         r.end_year >= r.start_year AND len(coalesce(l.tickers, [])) > 0 AS valid,
+         CASE WHEN r.end_year < r.start_year THEN 'end_before_start'
+              WHEN len(coalesce(l.tickers, [])) = 0 THEN 'no_tickers' END AS reason,
+         coalesce(l.tickers, CAST([] AS VARCHAR[])) AS tickers, r.start_year, r.end_year
+  FROM study_runs r LEFT JOIN run_lists l USING (run_id)
+),
+members AS (
+  SELECT DISTINCT run_id, unnest(tickers) AS ticker, start_year, end_year FROM runs_checked WHERE valid
+),
+wins AS (SELECT DISTINCT ticker, start_year, end_year FROM members),
+scan AS (
+  SELECT w.ticker, w.start_year, w.end_year, c.trade_date, c.close
+  FROM wins w JOIN closes c
+    ON c.ticker = w.ticker AND c.trade_date >= make_date(w.start_year - 1, 12, 1)
+   AND c.trade_date < make_date(w.end_year + 1, 1, 15)
+),
+scan_keyed AS (
+  SELECT ticker || chr(1) || start_year || chr(1) || end_year AS ticker, trade_date, close FROM scan
+)"""
+
+_WIN_CYCLES = """
+win_cycles AS (
+  SELECT split_part(ticker, chr(1), 1) AS ticker,
+         CAST(split_part(ticker, chr(1), 2) AS INTEGER) AS start_year,
+         CAST(split_part(ticker, chr(1), 3) AS INTEGER) AS end_year,
+         * EXCLUDE (ticker)
+  FROM w_cycles
+),
+run_cycles AS (
+  SELECT m.run_id, c.* EXCLUDE (start_year, end_year)
+  FROM members m JOIN win_cycles c
+    ON c.ticker = m.ticker AND c.start_year = m.start_year AND c.end_year = m.end_year
+  WHERE c.cycle_year BETWEEN m.start_year AND m.end_year
+)"""
+
+STUDY_CTES = SOURCE_CTES + [RUNS_CTE] + schedule_ctes("scan_keyed", "w_") + [_WIN_CYCLES]
+
+RUN_VALIDATION_SQL = statement(STUDY_CTES, "SELECT * FROM runs_checked")
+BATCH_STUDY_DETAILS_SQL = statement(STUDY_CTES, """
+SELECT run_id, ticker, cycle_year, cycle_month, start_date, end_date, start_close, end_close, return_pct
+FROM run_cycles""")
+BATCH_STUDY_SQL = statement(STUDY_CTES, summary_select("run_cycles", "run_id, ticker"))
+MISSING_TICKERS_SQL = statement(STUDY_CTES, """
+SELECT run_id, ticker FROM members m
+WHERE NOT EXISTS (SELECT 1 FROM scan s WHERE s.ticker = m.ticker AND s.start_year = m.start_year
+                                        AND s.end_year = m.end_year)""")
+
+_SCAN = "scanned AS (SELECT * FROM closes WHERE trade_date >= DATE '2014-12-01' AND trade_date < DATE '2021-01-15')"
+PRICE_SCAN_SQL = statement(SOURCE_CTES + [_SCAN], "SELECT * FROM scanned")
+CYCLES_IN_YEARS_SQL = statement(
+    SOURCE_CTES + [_SCAN] + schedule_ctes("scanned", "s_"),
+    "SELECT * FROM s_cycles WHERE cycle_year BETWEEN 2015 AND 2020",
+)
+WATCHLIST_SEASONALITY_SQL = statement(
+    HISTORY_CTES + [f"summary AS ({summary_select('cycles')})", f"members AS ({TICKER_UNIVERSE_SQL})"],
+    "SELECT m.list_id, s.* FROM members m JOIN summary s USING (ticker)",
+)
+
+
+def _param(name: str) -> str:
+    return f"arg_max(value, pos) FILTER (WHERE name = '{name}') AS {name}"
+
+
+_REQUESTS_CTE = f"""
+req_pairs AS (
+  SELECT request_id, s, pos,
+         CASE WHEN instr(s, '=') > 0 THEN substr(s, 1, instr(s, '=') - 1) ELSE s END AS name,
+         CASE WHEN instr(s, '=') > 0 THEN substr(s, instr(s, '=') + 1) ELSE '' END AS value
+  FROM (SELECT request_id, unnest(string_split(query, '&')) AS s,
+               generate_subscripts(string_split(query, '&'), 1) AS pos
+        FROM dashboard_requests)
+),
+req_raw AS (
+  SELECT r.request_id, r.requested_at, r.client, p.ticker, p.month, p.lookback, p.show_weekly_std
+  FROM dashboard_requests r LEFT JOIN (
+    SELECT request_id, {_param('ticker')}, {_param('month')}, {_param('lookback')},
+           {_param('show_weekly_std')}
+    FROM req_pairs GROUP BY request_id) p USING (request_id)
+),
+req_decoded AS (
+  SELECT request_id, requested_at, client,
+         CASE WHEN ticker IS NULL THEN 'ZMKT'
+              ELSE upper({_trim("url_decode(replace(ticker, '+', ' '))")}) END AS t,
+         CASE WHEN month IS NULL THEN CAST(month(timezone('UTC', requested_at)) AS INTEGER)
+              WHEN regexp_full_match(url_decode(replace(month, '+', ' ')), '[0-9]+')
+               AND length(ltrim(url_decode(replace(month, '+', ' ')), '0')) BETWEEN 1 AND 2
+               AND CAST(ltrim(url_decode(replace(month, '+', ' ')), '0') AS INTEGER) BETWEEN 1 AND 12
+              THEN CAST(ltrim(url_decode(replace(month, '+', ' ')), '0') AS INTEGER) END AS m,
+         CASE WHEN lookback IS NULL THEN 10
+              WHEN regexp_full_match(url_decode(replace(lookback, '+', ' ')), '[0-9]+')
+               AND length(ltrim(url_decode(replace(lookback, '+', ' ')), '0')) BETWEEN 1 AND 2
+               AND CAST(ltrim(url_decode(replace(lookback, '+', ' ')), '0') AS INTEGER) BETWEEN 3 AND 30
+              THEN CAST(ltrim(url_decode(replace(lookback, '+', ' ')), '0') AS INTEGER) END AS n,
+         CASE WHEN show_weekly_std IS NULL THEN false
+              WHEN lower(url_decode(replace(show_weekly_std, '+', ' ')))
+                   IN ('true', '1', 'yes', 'on', 't', 'y') THEN true
+              WHEN lower(url_decode(replace(show_weekly_std, '+', ' ')))
+                   IN ('false', '0', 'no', 'off', 'f', 'n') THEN false END AS w
+  FROM req_raw
+),
+req_checked AS (
+  SELECT request_id, requested_at, client, reason IS NULL AS valid, reason,
+         CASE WHEN reason IS NULL THEN t END AS ticker, CASE WHEN reason IS NULL THEN m END AS month,
+         CASE WHEN reason IS NULL THEN n END AS lookback,
+         CASE WHEN reason IS NULL THEN w END AS show_weekly_std
+  FROM (SELECT *, CASE WHEN t = '' THEN 'ticker' WHEN m IS NULL THEN 'month'
+                       WHEN n IS NULL THEN 'lookback' WHEN w IS NULL THEN 'show_weekly_std' END AS reason
+        FROM req_decoded)
+)"""
+
+REQUEST_VALIDATION_SQL = statement(
+    [_REQUESTS_CTE],
+    "SELECT request_id, valid, reason, ticker, month, lookback, show_weekly_std FROM req_checked",
+)
+BUNDLE_PRECOMPUTE_KEYS_SQL = statement([_REQUESTS_CTE], """
+SELECT ticker, month, lookback, show_weekly_std, count(*) AS requests, count(DISTINCT client) AS clients,
+       min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
+FROM req_checked WHERE valid GROUP BY ticker, month, lookback, show_weekly_std""")

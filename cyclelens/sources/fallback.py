@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclelens.functions.calendar import local_date
 from cyclelens.functions.text import normalize_ticker
 from cyclelens.sources.fetch_log import nan_to_null
 
@@ -30,10 +31,10 @@ def normalize_fallback(prices: DataFrame) -> DataFrame:
     the latest fetched_at; exact repeats collapse. NaN becomes null and no row
     is dropped for a missing price.
     """
-    local_date = F.to_date(F.from_utc_timestamp(F.col("bar_time"), F.col("exchange_tz")))
+    trade_date = local_date(F.col("bar_time"), F.col("exchange_tz"))
     keyed = prices.select(
         normalize_ticker(F.col("ticker")).alias("ticker"),
-        local_date.alias("trade_date"),
+        trade_date.alias("trade_date"),
         "bar_time",
         "fetched_at",
         "open",
