@@ -578,3 +578,75 @@ BUNDLE_PRECOMPUTE_KEYS_SQL = statement([_REQUESTS_CTE], """
 SELECT ticker, month, lookback, show_weekly_std, count(*) AS requests, count(DISTINCT client) AS clients,
        min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at
 FROM req_checked WHERE valid GROUP BY ticker, month, lookback, show_weekly_std""")
+
+
+BAR_QUALITY_REPORT_SQL = statement([BARS_CTE], """
+SELECT k.ticker, k.raw_rows, k.raw_rows - k.distinct_rows AS repeated_rows, k.fetches, k.bars,
+       m.multi_version_bars, m.restated_bars, b.null_close_bars, b.null_adj_close_bars,
+       b.zero_close_bars, b.weekend_bars, k.first_date, k.last_date
+FROM (SELECT tkey AS ticker, count(*) AS raw_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM fetch_keyed f2 WHERE f2.tkey = f.tkey)) AS distinct_rows,
+             count(DISTINCT fetch_id) AS fetches, count(DISTINCT trade_date) AS bars,
+             min(trade_date) AS first_date, max(trade_date) AS last_date
+      FROM fetch_keyed f WHERE tkey <> '' GROUP BY tkey) k
+JOIN (SELECT tkey AS ticker,
+             count(*) FILTER (WHERE n_fetch >= 2) AS multi_version_bars,
+             count(*) FILTER (WHERE n_adj >= 2) AS restated_bars
+      FROM (SELECT tkey, trade_date, count(DISTINCT fetch_id) AS n_fetch,
+                   count(DISTINCT CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END) AS n_adj
+            FROM fetch_keyed WHERE tkey <> '' GROUP BY tkey, trade_date)
+      GROUP BY tkey) m USING (ticker)
+JOIN (SELECT ticker, count(*) FILTER (WHERE close IS NULL) AS null_close_bars,
+             count(*) FILTER (WHERE adj_close IS NULL) AS null_adj_close_bars,
+             count(*) FILTER (WHERE close = 0) AS zero_close_bars,
+             count(*) FILTER (WHERE isodow(trade_date) >= 6) AS weekend_bars
+      FROM bars GROUP BY ticker) b USING (ticker)""")
+
+# Incremental and streaming maintenance must end equal to a full rebuild.
+BAR_UPSERT_SQL = BAR_INGEST_SQL
+BAR_STREAM_UPSERT_SQL = BAR_INGEST_SQL
+CYCLE_TABLE_REFRESH_SQL = CYCLE_RETURNS_SQL
+STREAM_CYCLE_RETURNS_SQL = CYCLE_RETURNS_SQL
+
+# Each valid request computed the direct way: its own horizon, schedule and cycles.
+REQUEST_METRICS_SQL = statement(SOURCE_CTES + [_REQUESTS_CTE, """
+req_valid AS (
+  SELECT request_id, ticker, month, lookback, CAST(timezone('UTC', requested_at) AS DATE) AS as_of,
+         make_date(CAST(year(timezone('UTC', requested_at)) AS INTEGER) - greatest(lookback + 2, 12) - 1, 12, 1)
+           AS h_start
+  FROM req_checked WHERE valid
+),
+req_closes AS (
+  SELECT r.ticker || chr(1) || r.request_id AS ticker, c.trade_date, c.close
+  FROM req_valid r JOIN closes c
+    ON c.ticker = r.ticker AND c.trade_date BETWEEN r.h_start AND r.as_of
+)"""] + schedule_ctes("req_closes", "r_") + ["""
+r_daily AS (
+  SELECT ticker, trade_date,
+         CASE WHEN prev_close = 0 THEN NULL ELSE close / prev_close - 1 END AS daily_return
+  FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS prev_close,
+               row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS day_no FROM req_closes)
+  WHERE day_no > 1
+),
+r_sel AS (
+  SELECT c.* FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY c.ticker ORDER BY c.cycle_year DESC) AS rk
+    FROM r_cycles c JOIN req_valid v
+      ON c.ticker = v.ticker || chr(1) || v.request_id AND c.cycle_month = v.month) c
+  JOIN req_valid v ON c.ticker = v.ticker || chr(1) || v.request_id
+  WHERE c.rk <= v.lookback
+),
+r_pool AS (
+  SELECT s.ticker, d.daily_return FROM r_sel s JOIN r_daily d
+    ON d.ticker = s.ticker AND d.trade_date > s.start_date AND d.trade_date <= s.end_date
+)"""], """
+SELECT v.request_id, v.ticker, v.month, v.lookback, coalesce(c.n, 0) AS observations,
+       c.mean_return_pct, c.std_return_pct, d.sd * 100 AS daily_vol_pct,
+       CASE WHEN d.sd = 0 THEN NULL ELSE d.mu / d.sd * sqrt(252) END AS annualized_sharpe
+FROM req_valid v
+LEFT JOIN (SELECT ticker, count(*) AS n, avg(return_pct) AS mean_return_pct,
+                  stddev_samp(return_pct) AS std_return_pct FROM r_sel GROUP BY ticker) c
+  ON c.ticker = v.ticker || chr(1) || v.request_id
+LEFT JOIN (SELECT ticker, avg(daily_return) AS mu, stddev_samp(daily_return) AS sd
+           FROM r_pool GROUP BY ticker) d
+  ON d.ticker = v.ticker || chr(1) || v.request_id""")
