@@ -105,12 +105,19 @@ def start_request_stream(
     """Serve each micro-batch of requests with its metrics; batch ``n`` writes ``out_path/batch_id=n``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # The parsed requests are read several times by the metrics plan; keep
+        # them for the duration of the batch (a lost copy is rebuilt from the
+        # batch's own files).
         valid = (
             validate_requests(batch)
             .where("valid")
             .select("request_id", "ticker", "month", "lookback", utc_date(F.col("requested_at")).alias("as_of"))
+            .persist()
         )
-        request_metrics(valid, index).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        try:
+            request_metrics(valid, index).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        finally:
+            valid.unpersist()
 
     writer = request_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
