@@ -56,9 +56,11 @@ def expiry_calendar(bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
 
 
 def served_expiries(closes: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Latest close serving each month: the month's expiry when some close serves it."""
+    """Per served month: its latest close (the month's expiry), its first close and its close count."""
     return closes.groupBy(*keys, serving_month(F.col("trade_date")).alias("month_start")).agg(
-        F.max_by(F.struct("trade_date", "close"), F.col("trade_date")).alias("served")
+        F.max_by(F.struct("trade_date", "close"), F.col("trade_date")).alias("served"),
+        F.min("trade_date").alias("first_served"),
+        F.count(F.lit(1)).alias("closes_served"),
     )
 
 
@@ -72,8 +74,15 @@ def expiry_schedule(closes: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
     series ends before the month's third Friday.
     """
     keys = list(keys)
-    calendar = expiry_calendar(series_bounds(closes, keys), keys)
     served = served_expiries(closes, keys)
+    # Bounds come from the served months (about 200 rows per series), so the
+    # closes are aggregated once.
+    bounds = served.groupBy(*keys).agg(
+        F.min("first_served").alias("first_date"),
+        F.max("served.trade_date").alias("last_date"),
+    )
+    calendar = expiry_calendar(bounds, keys)
+    served = served.select(*keys, "month_start", "served")
     by_month = Window.partitionBy(*keys).orderBy("month_start").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

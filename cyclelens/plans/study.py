@@ -152,15 +152,24 @@ class BatchStudy:
         return self.checked.where(~F.col("valid"))
 
 
-def plan_batch_study(runs: DataFrame, closes: DataFrame) -> BatchStudy:
+def plan_batch_study(runs: DataFrame, closes: DataFrame, materialize: bool = False) -> BatchStudy:
     """Details, summaries and missing tickers of every valid run; invalid runs carry their reason.
 
     A ticker without data produces no rows and never stops its run or others.
+    With ``materialize`` the shared intermediate tables are checkpointed once,
+    which pays off when several outputs are written.
     """
     checked = validate_runs(runs)
     members = run_tickers(checked)
-    scanned = window_closes(closes, members)
-    cycles = window_cycles(scanned)
+    if materialize:
+        # Details, summaries and missing tickers all read these; keep one copy
+        # in the shared checkpoint folder instead of recomputing per output.
+        members = members.checkpoint(eager=True)
+        scanned = window_closes(closes, members).checkpoint(eager=True)
+        cycles = window_cycles(scanned).checkpoint(eager=True)
+    else:
+        scanned = window_closes(closes, members)
+        cycles = window_cycles(scanned)
     window_summary = summaries.seasonal_summary(cycles, WINDOW_KEYS)
     details = members.join(cycles, list(WINDOW_KEYS)).select("run_id", *DETAIL_COLUMNS)
     summary = members.join(window_summary, list(WINDOW_KEYS)).select("run_id", *SUMMARY_COLUMNS)
@@ -212,8 +221,8 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).option("header", True).csv(path).select("run_id", *SUMMARY_COLUMNS)
 
 
-def _study(spark: SparkSession, root: str) -> BatchStudy:
-    return plan_batch_study(read_table(spark, root, "study_runs"), load_closes(spark, root))
+def _study(spark: SparkSession, root: str, materialize: bool = False) -> BatchStudy:
+    return plan_batch_study(read_table(spark, root, "study_runs"), load_closes(spark, root), materialize)
 
 
 def run_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -224,14 +233,14 @@ def run_validation(spark: SparkSession, root: str) -> DataFrame:
 def batch_study(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run every valid study: write its files, then return the summaries read back from them."""
     target = out_dir or new_run_dir(spark, "batch-study")
-    paths = write_batch_study(_study(spark, root), target)
+    paths = write_batch_study(_study(spark, root, materialize=True), target)
     return read_summary_csv(spark, paths["summary"])
 
 
 def batch_study_details(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cycle-by-cycle rows of every valid run, read back from the written detail files."""
     target = out_dir or new_run_dir(spark, "batch-study")
-    paths = write_batch_study(_study(spark, root), target)
+    paths = write_batch_study(_study(spark, root, materialize=True), target)
     return read_details_csv(spark, paths["details"])
 
 
