@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclelens.functions.calendar import month_label
@@ -48,22 +48,32 @@ class Dashboard:
         self,
         closes: DataFrame,
         as_of: dt.date = HISTORY_AS_OF,
-        month: int = DEFAULT_MONTH,
-        lookback_n: int = DEFAULT_LOOKBACK,
+        month: int | None = DEFAULT_MONTH,
+        lookback_n: int | Column = DEFAULT_LOOKBACK,
         keys: Sequence[str] = ("ticker",),
         completed_only: bool = False,
+        horizon: DataFrame | None = None,
     ) -> None:
+        """``month=None`` selects every month; ``horizon`` (closes already cut per series key)
+        replaces the cut of ``closes`` at ``as_of``, and ``lookback_n`` may then be a column."""
         self.all_closes = closes
         self.as_of = as_of
         self.month = month
         self.lookback = lookback_n
         self.keys = list(keys)
         self.completed_only = completed_only
+        self._horizon = horizon
 
     @cached_property
     def horizon(self) -> DataFrame:
+        if self._horizon is not None:
+            return self._horizon
         return cls.history_horizon(self.all_closes, self.as_of, self.lookback)
 
+    @property
+    def months(self) -> list[int]:
+        return list(range(1, 13)) if self.month is None else [self.month]
+
     @cached_property
     def cycles(self) -> DataFrame:
         return cyc.cycle_returns(expiry.expiry_schedule(self.horizon, self.keys), self.keys)
@@ -95,7 +105,7 @@ class Dashboard:
     @cached_property
     def month_metrics(self) -> DataFrame:
         return risk.month_metrics(
-            self.series, self.last_n_cycles, self.cycle_daily_returns, [self.month], self.keys
+            self.series, self.last_n_cycles, self.cycle_daily_returns, self.months, self.keys
         )
 
     @cached_property
@@ -201,6 +211,16 @@ class Dashboard:
     def dataset(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def materialize(self, names: Sequence[str] = ("horizon", "cycles", "closes_prev")) -> Dashboard:
+        """Checkpoint the frames most datasets read, in order, into the shared folder.
+
+        Jobs that write several datasets call this first, so each dataset
+        starts from stored frames instead of recomputing them from raw tables.
+        """
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+        return self
+
     def row_counts(self, datasets: dict[str, DataFrame]) -> DataFrame:
         """Rows per series and dataset, 0 included, over the given (typically stored) datasets."""
         counts = None
@@ -375,7 +395,7 @@ def dashboard_bundle(spark: SparkSession, root: str, out_dir: str | None = None)
     The tables go to ``out_dir`` or, by default, to a fresh folder inside the
     shared checkpoint folder; counts are read back from the stored tables.
     """
-    board = load_dashboard(spark, root)
+    board = load_dashboard(spark, root).materialize()
     target = out_dir or new_run_dir(spark, "dashboard-bundle")
     paths = write_bundle(board, target)
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}

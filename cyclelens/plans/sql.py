@@ -650,3 +650,28 @@ LEFT JOIN (SELECT ticker, count(*) AS n, avg(return_pct) AS mean_return_pct,
 LEFT JOIN (SELECT ticker, avg(daily_return) AS mu, stddev_samp(daily_return) AS sd
            FROM r_pool GROUP BY ticker) d
   ON d.ticker = v.ticker || chr(1) || v.request_id""")
+
+
+_BUNDLE_COUNTS = {
+    "last_n_cycles": "SELECT ticker, count(*) AS n FROM sel GROUP BY ticker",
+    "month_metrics": "SELECT DISTINCT ticker, 1 AS n FROM horizon",
+    "pad_missing_years": "SELECT ticker, count(*) AS n FROM padded GROUP BY ticker",
+    "monthly_comparison": "SELECT ticker, count(DISTINCT cycle_month) AS n FROM padded GROUP BY ticker",
+    "year_month_matrix": "SELECT ticker, count(DISTINCT cycle_year) AS n FROM padded GROUP BY ticker",
+    "week_bucket_returns": "SELECT ticker, count(*) AS n FROM bucket_returns GROUP BY ticker",
+    "weekly_summary": "SELECT ticker, count(DISTINCT bucket_key) AS n FROM bucket_returns GROUP BY ticker",
+    "weekly_by_month": "SELECT ticker, count(*) AS n FROM by_month GROUP BY ticker",
+    "month_bucket_matrix": "SELECT DISTINCT ticker, 12 AS n FROM by_month",
+    "ytd_overlay": """SELECT ticker, sum(n) AS n FROM (
+        SELECT ticker, count(*) AS n FROM ytd_prior GROUP BY ticker
+        UNION ALL
+        SELECT p.ticker, count(*) FROM ytd_paths p JOIN ytd_years y
+          ON p.ticker = y.ticker AND p.year = y.year AND y.is_current GROUP BY p.ticker) GROUP BY ticker""",
+}
+
+DASHBOARD_BUNDLE_SQL = statement(DASH, "SELECT t.ticker, d.dataset, CAST(coalesce(c.n, 0) AS BIGINT) AS rows\n"
+    "FROM (SELECT DISTINCT ticker FROM horizon) t\n"
+    "CROSS JOIN (SELECT unnest([" + ", ".join(f"'{k}'" for k in _BUNDLE_COUNTS) + "]) AS dataset) d\n"
+    "LEFT JOIN (" + "\nUNION ALL\n".join(
+        f"SELECT ticker, '{k}' AS dataset, n FROM ({q})" for k, q in _BUNDLE_COUNTS.items()
+    ) + ") c ON c.ticker = t.ticker AND c.dataset = d.dataset")
