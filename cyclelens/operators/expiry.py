@@ -8,8 +8,8 @@ The actual expiry of a month is the latest trading day on or before its third
 Friday, however far back. Instead of an as-of join, each close is assigned to
 the month it *serves* (the first third Friday on or after it), the latest close
 per served month is a partial-then-final aggregate, and months that no close
-serves inherit the expiry of the month before through a running ``last`` over
-the series' months. Only the monthly grain is sorted, never the daily one.
+serves inherit the expiry of the month before. Only the monthly grain is
+sorted, never the daily one.
 """
 
 from __future__ import annotations
@@ -72,31 +72,41 @@ def expiry_schedule(closes: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Da
     (only possible at the start) is dropped; months without closes keep their
     row, so two months can share an expiry. ``is_complete`` is false when the
     series ends before the month's third Friday.
+
+    Built from one aggregate of the closes: each served month carries its
+    expiry forward over the following months that no close serves, up to the
+    series' last month. The aggregate and both windows are keyed by the series,
+    so closes partitioned by it are never shuffled again.
     """
     keys = list(keys)
-    served = served_expiries(closes, keys)
-    # Bounds come from the served months (about 200 rows per series), so the
-    # closes are aggregated once.
-    bounds = served.groupBy(*keys).agg(
-        F.min("first_served").alias("first_date"),
-        F.max("served.trade_date").alias("last_date"),
+    per_series = Window.partitionBy(*keys)
+    in_order = Window.partitionBy(*keys).orderBy("month_start")
+    served = served_expiries(closes, keys).select(
+        *keys,
+        "month_start",
+        "served",
+        F.max("served.trade_date").over(per_series).alias("last_date"),
+        F.lead("month_start").over(in_order).alias("next_served"),
     )
-    calendar = expiry_calendar(bounds, keys)
-    served = served.select(*keys, "month_start", "served")
-    by_month = Window.partitionBy(*keys).orderBy("month_start").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    last_month = F.trunc("last_date", "month")
+    upto = F.least(
+        F.add_months(F.coalesce(F.col("next_served"), F.add_months(last_month, 1)), -1), last_month
     )
-    resolved = calendar.join(served, [*keys, "month_start"], "left").withColumn(
-        "expiry", F.last("served", ignorenulls=True).over(by_month)
+    months = served.where(F.col("month_start") <= last_month).select(
+        *keys,
+        "served",
+        "last_date",
+        F.explode(F.sequence(F.col("month_start"), upto, F.expr("interval 1 month"))).alias("month_start"),
     )
-    return resolved.where(F.col("expiry").isNotNull()).select(
+    nominal = third_friday(F.col("month_start"))
+    return months.select(
         *keys,
-        "cycle_year",
-        "cycle_month",
-        "nominal_date",
-        F.col("expiry.trade_date").alias("expiry_date"),
-        F.col("expiry.close").alias("close"),
-        (F.col("nominal_date") <= F.col("last_date")).alias("is_complete"),
+        F.year("month_start").alias("cycle_year"),
+        F.month("month_start").alias("cycle_month"),
+        nominal.alias("nominal_date"),
+        F.col("served.trade_date").alias("expiry_date"),
+        F.col("served.close").alias("close"),
+        (nominal <= F.col("last_date")).alias("is_complete"),
     )
 
 

@@ -176,21 +176,25 @@ class Dashboard:
     def month_bucket_matrix(self) -> DataFrame:
         return weeks.month_bucket_matrix(self.weekly_by_month, self.keys)
 
+    @cached_property
+    def ytd(self) -> DataFrame:
+        return ytd.ytd_frame(self.daily_returns, self.lookback, self.keys)
+
     @cached_property
     def ytd_years(self) -> DataFrame:
-        return ytd.ytd_years(self.daily_returns, self.lookback, self.keys)
+        return ytd.ytd_years(self.ytd, self.keys)
 
     @cached_property
     def ytd_paths(self) -> DataFrame:
-        return ytd.ytd_paths(self.daily_returns, self.ytd_years, self.keys)
+        return ytd.ytd_paths(self.ytd, self.keys)
 
     @cached_property
     def ytd_prior_mean(self) -> DataFrame:
-        return ytd.ytd_prior_mean(self.ytd_paths, self.ytd_years, self.keys)
+        return ytd.ytd_prior_mean(self.ytd, self.keys)
 
     @cached_property
     def ytd_overlay(self) -> DataFrame:
-        return ytd.ytd_overlay(self.ytd_paths, self.ytd_prior_mean, self.ytd_years, self.keys)
+        return ytd.ytd_overlay(self.ytd, self.keys)
 
     @cached_property
     def signed_intensity(self) -> DataFrame:

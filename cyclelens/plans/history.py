@@ -23,9 +23,15 @@ def bars_from(fetches: DataFrame) -> DataFrame:
 
 
 def closes_from(fetches: DataFrame, fallback_prices: DataFrame) -> DataFrame:
-    """Close series of every ticker from the raw primary log and the secondary snapshot."""
+    """Close series of every ticker from the raw primary log and the secondary snapshot.
+
+    The result is hash-partitioned by ticker. After de-duplication a ticker
+    holds at most one close per calendar day, so this partitioning is bounded
+    per key, and every later aggregate, join and window led by the ticker
+    reuses it instead of shuffling again.
+    """
     merged = cls.merge_sources(ingest_bars(fetches), normalize_fallback(fallback_prices))
-    return cls.close_series(merged)
+    return cls.close_series(merged).repartition("ticker")
 
 
 def load_closes(spark: SparkSession, root: str) -> DataFrame:
