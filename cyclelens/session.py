@@ -6,13 +6,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on or benefits from: UTC session time, adaptive
 # execution (partition coalescing, skew-join splitting, runtime broadcast
-# choice from measured sizes) and no web UI.
+# choice from measured sizes), removal of checkpoint files no longer
+# referenced (streams checkpoint every micro-batch) and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -169,3 +169,30 @@ def test_plans_stay_in_the_jvm(spark, capsys, job, odd_fetches, odd_fallback):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
     assert "PushedFilters" in text or "ReadSchema" in text
+
+
+def test_cycle_refresh_touches_only_changed_tickers(spark, scratch, odd_fetches, odd_fallback):
+    from cyclelens.plans.refresh import build_cycles, refresh_from_rows
+    from cyclelens.sources.fallback import normalize_fallback
+
+    cutoff = F.lit(dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc))
+    fallback = normalize_fallback(odd_fallback)
+    bars = BucketedTable(spark, f"{scratch}/bars", buckets=8)
+    cycles = BucketedTable(spark, f"{scratch}/cycles", buckets=8)
+    build_bars(bars, odd_fetches.where(F.col("ingested_at") < cutoff))
+    build_cycles(cycles, bars.read_rows(), fallback)
+    stored_before = {r.ticker: r for r in cycles.read_rows().groupBy("ticker").count().collect()}
+    later = odd_fetches.where(F.col("ingested_at") >= cutoff)
+    changed = {r.ticker for r in refresh_from_rows(bars, cycles, fallback, later).collect()}
+    from cyclelens.functions.text import normalize_ticker
+
+    candidates = {r.ticker for r in later.select(normalize_ticker(F.col("ticker")).alias("ticker")).distinct().collect()}
+    assert changed and changed <= candidates
+    want = history_cycles(closes_from(odd_fetches, odd_fallback))
+    assert rows_of(cycles.read_rows(), want.columns) == rows_of(want)
+    unchanged = set(stored_before) - changed
+    after = {r.ticker: r for r in cycles.read_rows().groupBy("ticker").count().collect()}
+    assert all(after[t]["count"] == stored_before[t]["count"] for t in unchanged)
+    # A rerun finds nothing changed and leaves the table as it is.
+    assert refresh_from_rows(bars, cycles, fallback, later).count() == 0
+    assert rows_of(cycles.read_rows(), want.columns) == rows_of(want)
