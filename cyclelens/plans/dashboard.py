@@ -240,7 +240,12 @@ class Dashboard:
 
 
 def load_dashboard(spark: SparkSession, root: str, **params) -> Dashboard:
-    return Dashboard(load_closes(spark, root), **params)
+    """Dashboard over the stored tables, with its horizon closes checkpointed once.
+
+    Every dataset reads the horizon closes from two to four branches; keeping
+    one stored copy means the fetch log is de-duplicated once per job.
+    """
+    return Dashboard(load_closes(spark, root), **params).materialize(("horizon",))
 
 
 def history_horizon(spark: SparkSession, root: str) -> DataFrame:
@@ -399,7 +404,7 @@ def dashboard_bundle(spark: SparkSession, root: str, out_dir: str | None = None)
     The tables go to ``out_dir`` or, by default, to a fresh folder inside the
     shared checkpoint folder; counts are read back from the stored tables.
     """
-    board = load_dashboard(spark, root).materialize()
+    board = load_dashboard(spark, root).materialize(("cycles", "closes_prev"))
     target = out_dir or new_run_dir(spark, "dashboard-bundle")
     paths = write_bundle(board, target)
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
