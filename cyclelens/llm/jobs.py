@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.llm import batches, mixture, packing, quality, rules, simhash, toxicity
+from cyclelens.llm import batches, licenses, main_text, mixture, packing, quality, rules, simhash, toxicity
+from cyclelens.llm import vectors as vector_search
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +47,19 @@ def token_batches(spark: SparkSession, root: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix by source weight takes."""
     return mixture.taken_words(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, without the parts its site repeats."""
+    return main_text.main_texts(_table(spark, root, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, among all others."""
+    vectors = _table(spark, root, "embeddings")
+    return vector_search.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements found in every document."""
+    return licenses.license_scan(_table(spark, root, "documents"))
