@@ -49,7 +49,6 @@ BLOCKS = frozenset(
 CONTAINERS = frozenset("section div ul ol dl table details figure fieldset center search".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template svg".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Tags whose start ends an open element of these kinds.
 ENDS = {
     "li": frozenset(["li"]),

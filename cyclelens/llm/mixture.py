@@ -63,8 +63,12 @@ def source_targets(
     return level.withColumn("target", target).select("source", "source_size", "target")
 
 
-def _stream(docs: DataFrame, parts: int) -> DataFrame:
-    """Each row's ``part`` and ``place`` in its source's shuffled stream, and the word it ``begins`` at."""
+def _stream(docs: DataFrame, plan: DataFrame, parts: int) -> DataFrame:
+    """Each row's ``part`` and ``place`` in its source's shuffled stream, the word it ``begins`` at, and the plan.
+
+    The source's ``plan`` row is first joined to the few parts and reaches the
+    documents by (source, part), so a large source is no hot key.
+    """
     parted = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "size"), F.lit(parts)))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ahead = parted.groupBy("source", "part").agg(F.sum("size").alias("words")).select(
@@ -72,12 +76,13 @@ def _stream(docs: DataFrame, parts: int) -> DataFrame:
         F.col("part").alias("of_part"),
         F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("ahead"),
     )
+    ahead = ahead.join(plan.withColumnRenamed("of_source", "planned"), F.col("of_source").eqNullSafe(F.col("planned")))
     inside = Window.partitionBy("source", "part").orderBy(F.xxhash64("doc_id", F.lit("mix")), "doc_id", "size")
     before = F.coalesce(F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = parted.withColumns({"place": F.row_number().over(inside), "before": before})
     same = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("part") == F.col("of_part"))
     return placed.join(ahead, same).withColumn("begins", F.col("before") + F.col("ahead")).drop(
-        "of_source", "of_part", "ahead", "before"
+        "of_source", "of_part", "planned", "ahead", "before"
     )
 
 
@@ -144,8 +149,7 @@ def mix_schedule(
         F.round("target").cast("long").alias("wanted"),
         F.greatest(F.ceil(F.round("target") / F.col("blocks")), F.lit(1)).cast("long").alias("block"),
     )
-    stream = _stream(docs, STREAM_PARTS + docs.count() // PART_ROWS)
-    stream = stream.join(plan, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source").checkpoint()
+    stream = _stream(docs, plan, STREAM_PARTS + docs.count() // PART_ROWS).checkpoint()
     epoch = F.explode(F.sequence(F.lit(0), F.lit(most_epochs - 1)))
     passes = stream.where("size > 0").withColumn("epoch", epoch)
     passes = passes.withColumn("from", F.col("begins") + F.col("epoch") * F.col("source_size"))

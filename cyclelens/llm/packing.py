@@ -4,7 +4,7 @@ Pieces are spread over partitions and each partition is packed by best-fit
 decreasing. Dual-feasible functions give a number of sequences that no packing
 of the same pieces can go below; a partition that reaches its bound is proven
 optimal and final. A partition with a gap gives up the pieces of its least
-filled sequences; those are dealt out anew among fewer partitions, so pieces
+filled sequences and of some made of small pieces; those are dealt out anew among fewer partitions, so pieces
 meet partners from elsewhere, and are packed again.
 """
 
@@ -22,7 +22,7 @@ from cyclelens.sources.storage import shared_dir
 
 SEQUENCE_TOKENS = 2048
 PARTITION_PIECES = 20_000
-RELEASED_SHARE = 0.25  # most of a partition's pieces that may leave it in one exchange
+RELEASED_SHARE = 0.5  # most of a partition's pieces that may leave it in one exchange
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
@@ -80,9 +80,10 @@ def pack_partition(lengths: np.ndarray, capacity: int, final: bool) -> tuple[np.
     filled = np.bincount(sequence, lengths) if len(lengths) else np.zeros(0)
     kept = np.ones(len(filled), bool)
     if not final and len(filled) > lower_bound(lengths, capacity):
-        order = np.argsort(filled, kind="stable")
-        given = np.cumsum(np.bincount(sequence)[order]) <= max(1, RELEASED_SHARE * len(lengths))
-        kept[order[given & (filled[order] < capacity)]] = False
+        pieces = np.bincount(sequence)
+        # The emptiest sequences, and as partners for their pieces those made of the most and so smallest ones.
+        for order in (np.argsort(filled, kind="stable"), np.argsort(-pieces, kind="stable")):
+            kept[order[np.cumsum(pieces[order]) <= max(1, RELEASED_SHARE / 2 * len(lengths))]] = False
     return sequence, kept[sequence]
 
 
