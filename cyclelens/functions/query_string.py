@@ -33,14 +33,14 @@ def raw_param(pairs: Column, name: str) -> Column:
 
 
 def percent_decode(value: Column) -> Column:
-    """Form decoding: '%XX' escapes and '+' as a space; a malformed escape keeps its text."""
-    return F.coalesce(F.try_url_decode(value), F.regexp_replace(value, r"\+", " "))
+    """Form decoding: '%XX' escapes and '+' as a space; a malformed escape keeps its text, the others are decoded."""
+    return F.try_url_decode(F.regexp_replace(value, "%(?![0-9A-Fa-f]{2})", "%25"))
 
 
 def small_int(value: Column, low: int, high: int) -> Column:
     """Integer of an all-ASCII-digit text (leading zeros allowed) when in [low, high]; else null."""
     digits = F.regexp_replace(value, "^0+", "")
-    ok = value.rlike("^[0-9]+$") & (F.length(digits).between(1, 2))
+    ok = value.rlike(r"\A[0-9]+\z") & (F.length(digits).between(1, 2))
     number = F.when(ok, digits.cast("int"))
     return F.when(number.between(low, high), number)
 
