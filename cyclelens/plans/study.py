@@ -81,6 +81,10 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
+# Tickers are free text: quotes and line breaks in them must survive the files.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+
+
 def validate_runs(runs: DataFrame) -> DataFrame:
     """Each run with its distinct tickers (first-appearance order), validity and rejection reason."""
     tickers = parse_ticker_list(F.col("ticker_args"))
@@ -111,23 +115,27 @@ def window_closes(closes: DataFrame, windows: DataFrame) -> DataFrame:
     years = closes.groupBy("ticker").agg(
         F.year(F.min("trade_date")).alias("first_year"), F.year(F.max("trade_date")).alias("last_year")
     )
-    lower = F.make_date(F.col("start_year") - 1, F.lit(12), F.lit(1))
-    upper = F.make_date(F.col("end_year") + 1, F.lit(1), F.lit(15))
-    low = F.greatest(F.col("start_year") - 1, F.col("first_year"))
-    high = F.least(F.col("end_year") + 1, F.col("last_year"))
+    # Any int is a valid year of a run: bring both near the ticker's own years before calculating with them.
+    start = F.least(F.greatest("start_year", "first_year"), F.col("last_year") + 2)
+    end = F.greatest(F.least("end_year", "last_year"), F.col("first_year") - 2)
+    low = F.greatest(F.col("start") - 1, F.col("first_year"))
+    high = F.least(F.col("end") + 1, F.col("last_year"))
     touched = (
         windows.select(*WINDOW_KEYS)
         .distinct()
         .join(years, "ticker")
+        .withColumns({"start": start, "end": end})
         .select(
             *WINDOW_KEYS,
+            F.make_date(F.col("start") - 1, F.lit(12), F.lit(1)).alias("lower"),
+            F.make_date(F.col("end") + 1, F.lit(1), F.lit(15)).alias("upper"),
             F.explode(F.when(low <= high, F.sequence(low, high))).alias("year"),
         )
     )
     return (
         closes.withColumn("year", F.year("trade_date"))
         .join(touched, ["ticker", "year"])
-        .where((F.col("trade_date") >= lower) & (F.col("trade_date") < upper))
+        .where((F.col("trade_date") >= F.col("lower")) & (F.col("trade_date") < F.col("upper")))
         .select(*WINDOW_KEYS, "trade_date", "close")
     )
 
@@ -182,7 +190,7 @@ def write_batch_study(study: BatchStudy, out_dir: str) -> dict[str, str]:
     """Write each run's details and summary CSV (header, no index, unrounded), rejections and missing tickers.
 
     CSV outputs are partitioned by run, so each run gets its own folder
-    ``run_id=<id>`` holding its file.
+    ``run_id=<id>`` holding its file, or several if it is very large.
     """
     paths = {
         "details": f"{out_dir}/details",
@@ -191,17 +199,17 @@ def write_batch_study(study: BatchStudy, out_dir: str) -> dict[str, str]:
         "missing": f"{out_dir}/missing",
     }
     (
-        study.details.repartition("run_id")
+        study.details.hint("rebalance", "run_id")
         .write.mode("overwrite")
         .partitionBy("run_id")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .csv(paths["details"])
     )
     (
-        study.summary.repartition("run_id")
+        study.summary.hint("rebalance", "run_id")
         .write.mode("overwrite")
         .partitionBy("run_id")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .csv(paths["summary"])
     )
     study.rejected.select("run_id", "reason", "start_year", "end_year").write.mode("overwrite").parquet(
@@ -213,12 +221,12 @@ def write_batch_study(study: BatchStudy, out_dir: str) -> dict[str, str]:
 
 def read_details_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read written detail files back with their declared types."""
-    return spark.read.schema(DETAIL_SCHEMA).option("header", True).csv(path).select("run_id", *DETAIL_COLUMNS)
+    return spark.read.schema(DETAIL_SCHEMA).options(**CSV_OPTIONS).csv(path).select("run_id", *DETAIL_COLUMNS)
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read written summary files back with their declared types."""
-    return spark.read.schema(SUMMARY_SCHEMA).option("header", True).csv(path).select("run_id", *SUMMARY_COLUMNS)
+    return spark.read.schema(SUMMARY_SCHEMA).options(**CSV_OPTIONS).csv(path).select("run_id", *SUMMARY_COLUMNS)
 
 
 def _study(spark: SparkSession, root: str, materialize: bool = False) -> BatchStudy:
