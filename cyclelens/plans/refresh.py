@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.plans.history import history_cycles
 from cyclelens.sources import closes as cls
-from cyclelens.sources.bucketed import BucketedTable
+from cyclelens.sources.bucketed import BUCKET, BucketedTable
 from cyclelens.sources.fallback import normalize_fallback
 from cyclelens.sources.fetch_log import (
     BAR_COLUMNS,
@@ -25,7 +25,7 @@ from cyclelens.sources.fetch_log import (
     latest_versions,
     quarantined_fetch_rows,
 )
-from cyclelens.sources.storage import new_run_dir
+from cyclelens.sources.storage import new_run_dir, shared_dir
 from cyclelens.sources.tables import read_table
 
 # Landing time splitting the fetch log into an initial load and a later increment.
@@ -37,11 +37,17 @@ def keyed_rows(fetches: DataFrame) -> DataFrame:
     return keyed_fetch_rows(fetches).where(~F.col("empty_key")).select(*BAR_COLUMNS)
 
 
-def build_bars(store: BucketedTable, fetches: DataFrame) -> None:
-    """Initial load: the latest version of every bar in ``fetches``."""
+def build_bars(store: BucketedTable, fetches: DataFrame, quarantine: str | None = None) -> None:
+    """Initial load: the latest version of every bar in ``fetches``; unusable rows go to ``quarantine``."""
+    _quarantine(fetches, quarantine)
     store.write_all(latest_versions(keyed_rows(fetches)))
 
 
+def _quarantine(fetches: DataFrame, path: str | None) -> None:
+    if path is not None:
+        quarantined_fetch_rows(fetches).write.mode("overwrite").parquet(path)
+
+
 def merge_bars(store: BucketedTable, fetches: DataFrame, quarantine: str | None = None) -> list[int]:
     """Merge new fetch rows into the stored bars; returns the bucket numbers rewritten.
 
@@ -49,15 +55,14 @@ def merge_bars(store: BucketedTable, fetches: DataFrame, quarantine: str | None
     table is created. Rows with an empty ticker key are written to
     ``quarantine`` when given (overwriting it, so a replay writes them once).
     """
-    if quarantine is not None:
-        quarantined_fetch_rows(fetches).write.mode("overwrite").parquet(quarantine)
-    rows = keyed_rows(fetches)
     if not store.exists():
-        store.write_all(latest_versions(rows))
+        build_bars(store, fetches, quarantine)
         return list(range(store.buckets))
-    buckets = store.touched_buckets(rows.select("ticker").distinct())
+    _quarantine(fetches, quarantine)
+    rows = keyed_rows(fetches)
+    buckets = store.touched_buckets(rows)
     if buckets:
-        merged = latest_versions(store.read_buckets(buckets).select(*BAR_COLUMNS).unionByName(rows))
+        merged = latest_versions(store.read_rows(buckets).select(*BAR_COLUMNS).unionByName(rows))
         store.replace_buckets(merged, buckets)
     return buckets
 
@@ -66,33 +71,37 @@ def closes_of(bars: DataFrame, fallback_bars: DataFrame) -> DataFrame:
     return cls.close_series(cls.merge_sources(bars, fallback_bars))
 
 
-def build_cycles(cycles_store: BucketedTable, bars: DataFrame, fallback_bars: DataFrame) -> None:
-    cycles_store.write_all(history_cycles(closes_of(bars, fallback_bars)))
+def build_cycles(cycles: BucketedTable, bars: BucketedTable, fallback_bars: DataFrame) -> None:
+    """Cycles of every ticker, noting the version of the bars they come from."""
+    source = bars.snapshot()
+    fresh = history_cycles(closes_of(bars.read_rows(at=source), fallback_bars))
+    cycles.write_all(fresh, bars_version=source.version)
 
 
-def refresh_cycles(
-    cycles_store: BucketedTable,
-    bars_before: DataFrame,
-    bars_after: DataFrame,
-    fallback_bars: DataFrame,
-    candidates: DataFrame,
-) -> DataFrame:
-    """Recompute cycles of the candidate tickers whose closes changed and upsert them.
+def refresh_cycles(cycles: BucketedTable, bars: BucketedTable, fallback_bars: DataFrame) -> DataFrame:
+    """Bring the stored cycles up to the latest bars; returns the tickers whose closes changed.
 
-    ``bars_before`` and ``bars_after`` must be materialized snapshots of the
-    candidates' bars. Returns the changed tickers (a small DataFrame).
+    The cycles table notes which version of the bars it was made from. Buckets
+    of bars rewritten since then are compared in both versions, so changes
+    merged by a run that stopped before its cycles were written are found by
+    the next one. A missing cycles table is built whole.
     """
-    before = closes_of(bars_before, fallback_bars).join(candidates, "ticker", "left_semi")
-    after = closes_of(bars_after, fallback_bars).join(candidates, "ticker", "left_semi")
-    diff = before.alias("b").join(after.alias("a"), ["ticker", "trade_date"], "full_outer").where(
-        ~F.col("b.close").eqNullSafe(F.col("a.close"))
+    if not cycles.exists():
+        build_cycles(cycles, bars, fallback_bars)
+        return cycles.read_rows().select("ticker").distinct()
+    shared_dir(bars.spark)
+    after, before = bars.snapshot(), bars.snapshot(cycles.snapshot().notes["bars_version"])
+    buckets = [b for b in range(bars.buckets) if after.folders.get(b) != before.folders.get(b)]
+    fallback = bars.with_bucket(fallback_bars).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    old, new = (closes_of(bars.read_rows(buckets, at=v).select(*BAR_COLUMNS), fallback) for v in (before, after))
+    diff = old.alias("o").join(new.alias("n"), ["ticker", "trade_date"], "full_outer").where(
+        ~F.col("o.close").eqNullSafe(F.col("n.close"))
     )
     changed = diff.select("ticker").distinct().checkpoint(eager=True)
-    buckets = cycles_store.touched_buckets(changed)
-    if buckets:
-        kept = cycles_store.read_buckets(buckets).join(changed, "ticker", "left_anti")
-        fresh = history_cycles(after.join(changed, "ticker", "left_semi"))
-        cycles_store.replace_buckets(kept.unionByName(fresh), buckets)
+    touched = cycles.touched_buckets(changed)
+    kept = cycles.read_rows(touched).join(changed, "ticker", "left_anti")
+    fresh = history_cycles(new.join(changed, "ticker", "left_semi"))
+    cycles.replace_buckets(kept.unionByName(fresh), touched, bars_version=after.version)
     return changed
 
 
@@ -104,9 +113,9 @@ def bar_upsert(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUT
     target = out_dir or new_run_dir(spark, "bar-upsert")
     fetches = read_table(spark, root, "price_fetches")
     store = BucketedTable(spark, f"{target}/bars")
-    build_bars(store, fetches.where(F.col("ingested_at") < F.lit(cutoff)))
+    build_bars(store, fetches.where(F.col("ingested_at") < F.lit(cutoff)), quarantine=f"{target}/quarantine/first")
     later = fetches.where(F.col("ingested_at") >= F.lit(cutoff))
-    merge_bars(store, later, quarantine=f"{target}/quarantine")
+    merge_bars(store, later, quarantine=f"{target}/quarantine/later")
     merge_bars(store, later)
     return store.read_rows().select(*BAR_COLUMNS)
 
@@ -121,7 +130,7 @@ def cycle_table_refresh(
     bars = BucketedTable(spark, f"{target}/bars")
     cycles = BucketedTable(spark, f"{target}/cycles")
     build_bars(bars, fetches.where(F.col("ingested_at") < F.lit(cutoff)))
-    build_cycles(cycles, bars.read_rows(), fallback_bars)
+    build_cycles(cycles, bars, fallback_bars)
     later = fetches.where(F.col("ingested_at") >= F.lit(cutoff))
     for _ in range(2):
         refresh_from_rows(bars, cycles, fallback_bars, later)
@@ -132,12 +141,5 @@ def refresh_from_rows(
     bars: BucketedTable, cycles: BucketedTable, fallback_bars: DataFrame, fetches: DataFrame
 ) -> DataFrame:
     """Merge new fetch rows into the bars and refresh the cycles of tickers whose closes changed."""
-    rows = keyed_rows(fetches)
-    candidates = rows.select("ticker").distinct().checkpoint(eager=True)
-    buckets = bars.touched_buckets(candidates)
-    if not buckets:
-        return candidates
-    before = bars.read_buckets(buckets).join(candidates, "ticker", "left_semi").checkpoint(eager=True)
     merge_bars(bars, fetches)
-    after = bars.read_buckets(buckets).join(candidates, "ticker", "left_semi").checkpoint(eager=True)
-    return refresh_cycles(cycles, before, after, fallback_bars, candidates)
+    return refresh_cycles(cycles, bars, fallback_bars)

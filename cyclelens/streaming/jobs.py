@@ -8,11 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cyclelens.functions.calendar import utc_date
-from cyclelens.plans.history import history_cycles
-from cyclelens.plans.refresh import closes_of, keyed_rows, merge_bars
+from cyclelens.plans.refresh import merge_bars, refresh_from_rows
 from cyclelens.plans.requests import validate_requests
 from cyclelens.plans.serving import HistoryIndex, request_metrics
-from cyclelens.sources.bucketed import BUCKET, BucketedTable
+from cyclelens.sources.bucketed import BucketedTable
 from cyclelens.sources.fallback import normalize_fallback
 from cyclelens.sources.fetch_log import BAR_COLUMNS
 from cyclelens.sources.storage import new_run_dir
@@ -72,27 +71,16 @@ def start_cycle_stream(
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep bars and cycles current: each batch merges its rows and rebuilds the cycles of its buckets.
+    """Keep bars and cycles current: each batch merges its rows and refreshes the cycles they change.
 
     The first batch builds the cycles of every ticker, fallback-only tickers
-    included; later batches rebuild only buckets holding tickers they touched,
-    from the stored bars and the static secondary bars of those buckets.
+    included. A batch replayed after a stop merges the same rows again and
+    refreshes whatever the stopped attempt left behind.
     """
     spark = fetch_stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bars = BucketedTable(spark, bars_path)
-        cycles = BucketedTable(spark, cycles_path, buckets=bars.buckets)
-        fresh = not cycles.exists()
-        buckets = merge_bars(bars, batch)
-        if fresh:
-            cycles.write_all(history_cycles(closes_of(bars.read_rows().select(*BAR_COLUMNS), fallback_bars)))
-            return
-        if not buckets:
-            return
-        bucket_bars = bars.read_buckets(buckets).select(*BAR_COLUMNS)
-        bucket_fallback = bars.with_bucket(fallback_bars).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
-        cycles.replace_buckets(history_cycles(closes_of(bucket_bars, bucket_fallback)), buckets)
+        refresh_from_rows(BucketedTable(spark, bars_path), BucketedTable(spark, cycles_path), fallback_bars, batch)
 
     writer = fetch_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

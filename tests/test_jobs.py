@@ -180,7 +180,7 @@ def test_cycle_refresh_touches_only_changed_tickers(spark, scratch, odd_fetches,
     bars = BucketedTable(spark, f"{scratch}/bars", buckets=8)
     cycles = BucketedTable(spark, f"{scratch}/cycles", buckets=8)
     build_bars(bars, odd_fetches.where(F.col("ingested_at") < cutoff))
-    build_cycles(cycles, bars.read_rows(), fallback)
+    build_cycles(cycles, bars, fallback)
     stored_before = {r.ticker: r for r in cycles.read_rows().groupBy("ticker").count().collect()}
     later = odd_fetches.where(F.col("ingested_at") >= cutoff)
     changed = {r.ticker for r in refresh_from_rows(bars, cycles, fallback, later).collect()}
@@ -196,3 +196,74 @@ def test_cycle_refresh_touches_only_changed_tickers(spark, scratch, odd_fetches,
     # A rerun finds nothing changed and leaves the table as it is.
     assert refresh_from_rows(bars, cycles, fallback, later).count() == 0
     assert rows_of(cycles.read_rows(), want.columns) == rows_of(want)
+
+
+class Stopped(Exception):
+    """Stands for a job ended from outside."""
+
+
+def stop_once(monkeypatch, owner, name):
+    """The first call of ``owner.name`` ends the job; later ones work."""
+    original, calls = getattr(owner, name), []
+
+    def stopping(*args, **kwargs):
+        calls.append(name)
+        if len(calls) == 1:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+@pytest.mark.parametrize("stop_at", ["first write", "between merge and cycles", "bucket replacement"])
+def test_stopped_refresh_loses_nothing(spark, scratch, odd_fetches, odd_fallback, monkeypatch, stop_at):
+    from cyclelens.plans import refresh
+    from cyclelens.sources.fallback import normalize_fallback
+
+    cutoff = F.lit(dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc))
+    fallback = normalize_fallback(odd_fallback)
+    bars, cycles = (BucketedTable(spark, f"{scratch}/{name}", buckets=8) for name in ("bars", "cycles"))
+    first, later = odd_fetches.where(F.col("ingested_at") < cutoff), odd_fetches.where(F.col("ingested_at") >= cutoff)
+    if stop_at != "first write":
+        refresh.refresh_from_rows(bars, cycles, fallback, first)
+    if stop_at == "between merge and cycles":
+        stop_once(monkeypatch, refresh, "refresh_cycles")
+    else:
+        stop_once(monkeypatch, BucketedTable, "_commit")
+    rows = odd_fetches if stop_at == "first write" else later
+    with pytest.raises(Stopped):
+        refresh.refresh_from_rows(bars, cycles, fallback, rows)
+    refresh.refresh_from_rows(bars, cycles, fallback, rows)
+    want = history_cycles(closes_from(odd_fetches, odd_fallback))
+    assert rows_of(cycles.read_rows(), want.columns) == rows_of(want)
+
+
+def test_first_batch_without_usable_rows(spark, scratch, odd_fetches):
+    bars = BucketedTable(spark, f"{scratch}/bars", buckets=4)
+    merge_bars(bars, odd_fetches.withColumn("ticker", F.lit(" ")), quarantine=f"{scratch}/rejected")
+    assert bars.read_rows().count() == 0
+    assert spark.read.parquet(f"{scratch}/rejected").count() == odd_fetches.count()
+    merge_bars(bars, odd_fetches)
+    assert bars.read_rows().count() > 0
+
+
+def test_extreme_years_and_line_breaks_in_a_study(spark, scratch):
+    closes = closes_df(spark, ramp_rows() + [("A\nB", d, c) for _, d, c in ramp_rows()])
+    low, high = -2147483648, 2147483647
+    runs = [(1, ["ramp"], low, high), (2, ["ramp"], 2021, 9999999), (3, ["a\nb"], 2021, 2022), (4, ["ramp"], high, high), (5, ["ramp"], low, low)]
+    df = spark.createDataFrame([(*r, None) for r in runs], "run_id bigint, ticker_args array<string>, start_year int, end_year int, submitted_at timestamp")
+    study = plan_batch_study(df, closes)
+    details = read_details_csv(spark, write_batch_study(study, scratch)["details"])
+    counts = {r.run_id: r["count"] for r in details.groupBy("run_id").count().collect()}
+    assert counts[1] == counts[2] == counts[3] and set(counts) == {1, 2, 3}
+    assert rows_of(details) == rows_of(study.details)
+    assert rows_of(study.missing) == [(4, "RAMP"), (5, "RAMP")]
+
+
+def test_request_text_is_decoded_piece_by_piece(spark):
+    from cyclelens.plans.requests import validate_requests
+
+    rows = [(1, "month=5%0A"), (2, "lookback=9%0A"), (3, "ticker=%20spy%"), (4, "ticker=a%zz%2Bb+&month=%30%37")]
+    df = spark.createDataFrame([(i, dt.datetime(2025, 3, 3), None, q) for i, q in rows], "request_id long, requested_at timestamp, client string, query string")
+    found = {r.request_id: (r.valid, r.ticker, r.month) for r in validate_requests(df).collect()}
+    assert found == {1: (False, None, None), 2: (False, None, None), 3: (True, "SPY%", 3), 4: (True, "A%ZZ+B", 7)}
