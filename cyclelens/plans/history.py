@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.operators import cycles as cyc
-from cyclelens.operators import expiry, summaries
+from cyclelens.operators import expiry, pauses, summaries
 from cyclelens.sources import closes as cls
 from cyclelens.sources.fallback import normalize_fallback
-from cyclelens.sources.fetch_log import ingest_bars
+from cyclelens.sources.fetch_log import ingest_bars, quarantined_fetch_rows
+from cyclelens.sources.storage import new_run_dir, stored, write_table
 from cyclelens.sources.tables import read_table
 
 
@@ -38,9 +39,15 @@ def load_closes(spark: SparkSession, root: str) -> DataFrame:
     return closes_from(read_table(spark, root, "price_fetches"), read_table(spark, root, "fallback_prices"))
 
 
-def bar_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Bars table: latest fetched version of each (ticker, trade_date) of the primary log."""
-    return ingest_bars(read_table(spark, root, "price_fetches"))
+def bar_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the bars table, the latest fetched version of each (ticker, trade_date), and return it.
+
+    Rows without a ticker go to ``quarantine`` beside it.
+    """
+    target = out_dir or new_run_dir(spark, "bar-ingest")
+    fetches = read_table(spark, root, "price_fetches")
+    write_table(quarantined_fetch_rows(fetches), f"{target}/quarantine")
+    return stored(spark, f"{target}/bars", ingest_bars(fetches))
 
 
 def fallback_normalize(spark: SparkSession, root: str) -> DataFrame:
@@ -48,12 +55,13 @@ def fallback_normalize(spark: SparkSession, root: str) -> DataFrame:
     return normalize_fallback(read_table(spark, root, "fallback_prices"))
 
 
-def fallback_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Merged bars with each row's source; the secondary vendor only fills absent tickers."""
-    return cls.merge_sources(
+def fallback_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged bars with each row's source; the secondary vendor only fills absent tickers."""
+    merged = cls.merge_sources(
         ingest_bars(read_table(spark, root, "price_fetches")),
         normalize_fallback(read_table(spark, root, "fallback_prices")),
     )
+    return stored(spark, f"{out_dir or new_run_dir(spark, 'merged-bars')}/bars", merged)
 
 
 def close_series(spark: SparkSession, root: str) -> DataFrame:
@@ -115,3 +123,13 @@ def seasonal_screener(spark: SparkSession, root: str, k: int = 10, min_observati
     """Per calendar month, the k tickers with the best average cycle return."""
     summary = summaries.seasonal_summary(history_cycles(load_closes(spark, root)))
     return summaries.seasonal_screener(summary, k=k, min_observations=min_observations)
+
+
+def cycle_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose expiry was carried over from an earlier month, to flag paused listings."""
+    return pauses.calendar_gaps(load_closes(spark, root))
+
+
+def expiry_week_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Daily-return deviation of the expiry weeks against all other weeks, per ticker."""
+    return pauses.expiry_week_volatility(load_closes(spark, root))

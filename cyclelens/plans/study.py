@@ -22,7 +22,7 @@ from cyclelens.operators import cycles as cyc
 from cyclelens.operators import expiry, summaries
 from cyclelens.plans.history import load_closes
 from cyclelens.sources import closes as cls
-from cyclelens.sources.storage import new_run_dir
+from cyclelens.sources.storage import new_run_dir, write_table
 from cyclelens.sources.tables import read_table
 
 WINDOW_KEYS = ("ticker", "start_year", "end_year")
@@ -233,9 +233,11 @@ def _study(spark: SparkSession, root: str, materialize: bool = False) -> BatchSt
     return plan_batch_study(read_table(spark, root, "study_runs"), load_closes(spark, root), materialize)
 
 
-def run_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Each study run validated: distinct tickers, validity and the reason for a rejection."""
-    return validate_runs(read_table(spark, root, "study_runs"))
+def run_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each study run validated: distinct tickers, validity and reason; invalid runs are written to ``quarantine``."""
+    checked = validate_runs(read_table(spark, root, "study_runs"))
+    write_table(checked.where("NOT valid"), f"{out_dir or new_run_dir(spark, 'study-runs')}/quarantine")
+    return checked
 
 
 def batch_study(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

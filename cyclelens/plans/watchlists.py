@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cyclelens.functions.text import parse_ticker_list
 from cyclelens.operators import summaries
 from cyclelens.plans.history import history_cycles, load_closes
+from cyclelens.sources.storage import new_run_dir, write_table
 from cyclelens.sources.tables import read_table
 
 
@@ -28,9 +29,11 @@ def quarantined_lists(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ticker_universe(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct normalized tickers of every watch list."""
-    return list_tickers(parsed_lists(read_table(spark, root, "watchlists")))
+def ticker_universe(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct normalized tickers of every watch list; lists that yield none are written to ``quarantine``."""
+    parsed = parsed_lists(read_table(spark, root, "watchlists"))
+    write_table(quarantined_lists(parsed), f"{out_dir or new_run_dir(spark, 'watchlists')}/quarantine")
+    return list_tickers(parsed)
 
 
 def watchlist_seasonality(spark: SparkSession, root: str) -> DataFrame:

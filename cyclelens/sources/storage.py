@@ -32,3 +32,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def stored(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` to ``path`` and return it read back, with the schema it was written with.
+
+    Parquet output appears whole or not at all, and a rerun replaces it, so a
+    job stopped part-way is simply run again.
+    """
+    write_table(df, path)
+    return spark.read.schema(df.schema).parquet(path)
