@@ -23,12 +23,14 @@ def seasonal_summary(
     keys: Sequence[str] = DEFAULT_KEYS,
     approximate_median: bool = False,
     median_accuracy: int = 10000,
+    further: Sequence[Column] = (),
 ) -> DataFrame:
     """Per series and calendar month: count, mean, median, win rate, best and worst return.
 
     The exact median buffers the returns of one group (one value per year);
     ``approximate_median`` swaps in a quantile sketch whose rank error is at
     most 1/``median_accuracy`` of the group size, for very wide groupings.
+    ``further`` aggregates follow as columns of their own.
     """
     r = F.col("return_pct")
     median = F.percentile_approx(r, 0.5, median_accuracy) if approximate_median else F.median(r)
@@ -40,6 +42,7 @@ def seasonal_summary(
         win_rate(r).alias("win_rate"),
         F.max(r).alias("best_return_pct"),
         F.min(r).alias("worst_return_pct"),
+        *further,
     )
 
 

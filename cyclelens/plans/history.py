@@ -1,17 +1,19 @@
 """Whole-history jobs: from the stored vendor tables to cycles and their statistics.
 
 Each job takes a SparkSession and the folder holding the stored tables, and
-returns a lazy DataFrame; nothing runs until the caller acts on it. The
-building blocks also accept DataFrames directly (``bars_from``, ``closes_from``)
-so a deployment that keeps a persisted bars table can start from it.
+returns a lazy DataFrame; nothing runs until the caller acts on it. A
+deployment that keeps the merged bars table (see ``fallback_merge``) starts from
+it with ``closes_from_bars`` instead of reading the vendors' logs again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.operators import cycles as cyc
-from cyclelens.operators import expiry, pauses, summaries
+from cyclelens.operators import evidence, expiry, pauses, restatements, summaries
 from cyclelens.sources import closes as cls
 from cyclelens.sources.fallback import normalize_fallback
 from cyclelens.sources.fetch_log import ingest_bars, quarantined_fetch_rows
@@ -19,24 +21,31 @@ from cyclelens.sources.storage import new_run_dir, stored, write_table
 from cyclelens.sources.tables import read_table
 
 
-def bars_from(fetches: DataFrame) -> DataFrame:
-    return ingest_bars(fetches)
-
-
-def closes_from(fetches: DataFrame, fallback_prices: DataFrame) -> DataFrame:
-    """Close series of every ticker from the raw primary log and the secondary snapshot.
+def closes_from(
+    fetches: DataFrame, fallback_prices: DataFrame, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """Close series of every ticker, or of ``tickers``, from the raw primary log and the secondary snapshot.
 
     The result is hash-partitioned by ticker. After de-duplication a ticker
     holds at most one close per calendar day, so this partitioning is bounded
     per key, and every later aggregate, join and window led by the ticker
     reuses it instead of shuffling again.
     """
-    merged = cls.merge_sources(ingest_bars(fetches), normalize_fallback(fallback_prices))
-    return cls.close_series(merged).repartition("ticker")
+    return cls.closes_from_logs(fetches, fallback_prices, tickers).repartition("ticker")
 
 
-def load_closes(spark: SparkSession, root: str) -> DataFrame:
-    return closes_from(read_table(spark, root, "price_fetches"), read_table(spark, root, "fallback_prices"))
+def closes_from_bars(merged_bars: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """Close series from a stored table of merged bars, of the tickers in ``listed(ticker)`` if given."""
+    closes = cls.close_series(merged_bars)
+    if listed is not None:
+        closes = closes.join(listed.select("ticker").distinct(), "ticker", "left_semi")
+    return closes.repartition("ticker")
+
+
+def load_closes(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:
+    return closes_from(
+        read_table(spark, root, "price_fetches"), read_table(spark, root, "fallback_prices"), tickers
+    )
 
 
 def bar_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -133,3 +142,20 @@ def cycle_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
 def expiry_week_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Daily-return deviation of the expiry weeks against all other weeks, per ticker."""
     return pauses.expiry_week_volatility(load_closes(spark, root))
+
+
+def seasonal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker, how cycles did whose month had a positive record, against all cycles with a record."""
+    return evidence.seasonal_backtest(cyc.completed_cycles(history_cycles(load_closes(spark, root))))
+
+
+def seasonal_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Which average month returns differ from zero by more than chance, over all tickers and months at once."""
+    return evidence.seasonal_significance(cyc.completed_cycles(history_cycles(load_closes(spark, root))))
+
+
+def cycle_restatement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each cycle's return beside the one a single fetch gives, to find jumps made by restated prices."""
+    return restatements.cycle_restatement_audit(
+        history_cycles(load_closes(spark, root)), read_table(spark, root, "price_fetches")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.text import parse_ticker_list
 from cyclelens.operators import summaries
-from cyclelens.plans.history import history_cycles, load_closes
+from cyclelens.plans.history import closes_from_bars, fallback_merge, history_cycles, load_closes
 from cyclelens.sources.storage import new_run_dir, write_table
 from cyclelens.sources.tables import read_table
 
@@ -56,3 +56,29 @@ def watchlist_seasonality(spark: SparkSession, root: str) -> DataFrame:
         "best_return_pct",
         "worst_return_pct",
     )
+
+
+def basket_returns(members: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Return of each list's equally weighted basket for every cycle: the mean over its tickers with a return."""
+    priced = cycles.where("return_pct IS NOT NULL").select("ticker", "cycle_year", "cycle_month", "return_pct")
+    return members.join(priced, "ticker").groupBy("list_id", "cycle_year", "cycle_month").agg(
+        F.avg("return_pct").alias("return_pct"), F.count("*").alias("members")
+    )
+
+
+def watchlist_basket(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Seasonal summary of every watch list as one equally weighted basket.
+
+    Writes the merged ``bars`` with their source and the lists without tickers
+    (``quarantine``), then analyses the stored bars of listed tickers only.
+    """
+    target = out_dir or new_run_dir(spark, "watchlist-basket")
+    parsed = parsed_lists(read_table(spark, root, "watchlists"))
+    write_table(quarantined_lists(parsed), f"{target}/quarantine")
+    members = list_tickers(parsed)
+    closes = closes_from_bars(fallback_merge(spark, root, target), members)
+    return summaries.seasonal_summary(
+        basket_returns(members, history_cycles(closes)),
+        keys=("list_id",),
+        further=(F.avg("members").alias("avg_members"),),
+    )

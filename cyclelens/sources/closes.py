@@ -11,9 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclelens.sources.fallback import normalize_fallback
+from cyclelens.sources.fetch_log import adjusted_closes, keyed_fetch_rows
+
 
 def merge_sources(primary_bars: DataFrame, fallback_bars: DataFrame) -> DataFrame:
     """Primary bars, plus secondary bars of tickers absent from the primary bars.
@@ -35,12 +40,31 @@ def merge_sources(primary_bars: DataFrame, fallback_bars: DataFrame) -> DataFram
     return primary.unionByName(secondary)
 
 
+def _priced(close: Column) -> Column:
+    return close.isNotNull() & ~F.isnan(close)
+
+
+def closes_from_logs(
+    fetches: DataFrame, fallback_prices: DataFrame, tickers: Sequence[str] | None = None
+) -> DataFrame:
+    """The close series straight from both vendors' logs, without building whole bars first.
+
+    Which tickers the primary vendor has is read off its log's keys, so that
+    list needs no de-duplicated bars. ``tickers`` (normalized) limits both logs
+    before the first shuffle.
+    """
+    primary = keyed_fetch_rows(fetches).where(~F.col("empty_key")).select("ticker")
+    secondary = normalize_fallback(fallback_prices).select("ticker", "trade_date", "close")
+    if tickers is not None:
+        primary, secondary = (df.where(F.col("ticker").isin(list(tickers))) for df in (primary, secondary))
+    secondary = secondary.join(primary.distinct(), "ticker", "left_anti")
+    return adjusted_closes(fetches, tickers).unionByName(secondary).where(_priced(F.col("close")))
+
+
 def close_series(merged_bars: DataFrame) -> DataFrame:
     """One usable price per (ticker, trade_date), in column ``close``; missing prices dropped."""
     price = F.when(F.col("source") == "primary", F.col("adj_close")).otherwise(F.col("close"))
-    return merged_bars.select("ticker", "trade_date", price.alias("close")).where(
-        F.col("close").isNotNull() & ~F.isnan("close")
-    )
+    return merged_bars.select("ticker", "trade_date", price.alias("close")).where(_priced(F.col("close")))
 
 
 def scan_window(start_year: int, end_year: int) -> tuple[dt.date, dt.date]:

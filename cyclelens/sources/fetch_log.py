@@ -9,6 +9,8 @@ repeated landings, and can be applied incrementally.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,19 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     )
 
 
+def adjusted_closes(fetches: DataFrame, tickers: Sequence[str] | None = None) -> DataFrame:
+    """(ticker, trade_date, close) of every bar, ``close`` being its latest version's adjusted close.
+
+    Equals that column of :func:`ingest_bars`, but reads and shuffles only the
+    columns it needs. ``tickers`` (normalized) limits the work to a few
+    securities before anything is shuffled.
+    """
+    rows = keyed_fetch_rows(fetches).where(~F.col("empty_key"))
+    if tickers is not None:
+        rows = rows.where(F.col("ticker").isin(list(tickers)))
+    return rows.groupBy(*BAR_KEY).agg(F.max_by("adj_close", _version_order()).alias("close"))
+
+
 def ingest_bars(fetches: DataFrame) -> DataFrame:
     """Bars table from the fetch log: non-empty ticker keys, latest version of each bar.
 
