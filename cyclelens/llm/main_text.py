@@ -2,12 +2,13 @@
 
 Elements that never belong to an article (menus, forms, adverts, comments and
 the like) are recognised by tag or by class and id words. Whatever else a site
-repeats around its articles is found from the data: every remaining element's
-subtree is hashed, the hashes are counted per host over all pages in Spark, and
-a subtree that recurs on many pages of a host is deleted.
+repeats around its articles is found from the data: every remaining container's
+subtree is hashed together with what else its page says, and a subtree that
+stands beside many different contents on a large part of a host is deleted.
 
-Paragraphs and headings of the article itself never count as template, however
-often they recur, so copied articles and stock phrases keep their text.
+Copies of an article say the same around each of its parts, and a container
+with most of its page's text speaks for an article, so neither makes a
+template. Paragraphs and headings alone never count as template.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TEMPLATE_PAGES = 5  # a subtree on so many pages of a host is template
+from cyclelens.sources.storage import shared_dir
+
+TEMPLATE_PAGES = 5  # template stands beside so many different contents of a host at least,
+TEMPLATE_SHARE = 0.2  # and beside this share of all its different contents
 SALTS = 16
 
 # Elements whose whole content is not article text.
@@ -123,11 +127,21 @@ class _Page:
         return None
 
 
-def page_blocks(source: str | None) -> list[tuple[str, list[int]]]:
-    """The page's text blocks in order, each with the hashes of the containers that may be template.
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _signed(value: int) -> int:
+    return (value + (1 << 63)) % (1 << 64) - (1 << 63)
+
 
-    Markup need not be well formed. If the page has an article or main element
-    with text, only what stands in it counts.
+def page_blocks(source: str | None) -> tuple[list[tuple[str, list[int]]], list[tuple[int | None, int]]]:
+    """The page's text blocks in order, each with the hashes of its containers, and what may show a template.
+
+    The second list has, for every container with at most half of the text, its
+    hash and that of the text outside it; its first entry is (None, hash of the
+    whole text). Markup need not be well formed. If the page has an article or
+    main element with text, only what stands in it counts.
     """
     source, page, at = source or "", _Page(), 0
     skipped, depth = "", 0  # the element being left out, and how many of its kind are open
@@ -168,28 +182,41 @@ def page_blocks(source: str | None) -> list[tuple[str, list[int]]]:
                 page.enter(tag)
     page.end_block()
     page.leave(0)
-    hashes = []
+    some = any(inside for _, inside, _ in page.blocks)
+    sizes, sums = [0], [0]  # of the text that counts, up to each block
+    for text, inside, _ in page.blocks:
+        counts = inside or not some
+        sizes.append(sizes[-1] + len(text) * counts)
+        sums.append(sums[-1] + (_hash(text) if counts else 0))
+    hashes, shown = [], [(None, _signed(sums[-1]))]
     for first, last in page.containers:
-        subtree = "\n".join(text for text, _, _ in page.blocks[first:last])
-        hashes.append(int.from_bytes(blake2b(subtree.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True))
-    whole = len(page.blocks)
-    chosen = [b for b in page.blocks if b[1]] or page.blocks
-    # A container with all of the text is the article's own frame, not a part that the site adds.
-    framed = {n for n, (first, last) in enumerate(page.containers) if last - first >= max(1, whole)}
-    return [(text, [hashes[n] for n in inside if n not in framed]) for text, _, inside in chosen]
+        held = sizes[last] - sizes[first]
+        # A container with all of the text is the article's own frame, not a part that the site adds.
+        hashes.append(_hash("\n".join(text for text, _, _ in page.blocks[first:last])) if held < sizes[-1] else None)
+        if 0 < held * 2 <= sizes[-1]:
+            shown.append((hashes[-1], _signed(sums[-1] - sums[last] + sums[first])))
+    chosen = [(text, numbers) for text, inside, numbers in page.blocks if inside or not some]
+    return [(text, [hashes[n] for n in numbers if hashes[n] is not None]) for text, numbers in chosen], shown
 
 
-PARSED = "page_id long, url string, host string, page long, texts array<string>, inside array<array<long>>"
+PARSED = (
+    "page_id long, url string, host string, page long, texts array<string>, inside array<array<long>>, "
+    "shown array<struct<subtree: long, rest: long>>"
+)
+_SHOWN = pa.list_(pa.struct([("subtree", pa.int64()), ("rest", pa.int64())]))
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = [page_blocks(source) for source in batch.column("html").to_pylist()]
+            read = [page_blocks(source) for source in batch.column("html").to_pylist()]
+            blocks = [b for b, _ in read]
             texts = pa.array([[text for text, _ in b] for b in blocks], pa.list_(pa.string()))
             inside = pa.array([[hashes for _, hashes in b] for b in blocks], pa.list_(pa.list_(pa.int64())))
-            kept = [batch.column(name) for name in ("page_id", "url", "host", "page")]
-            yield pa.RecordBatch.from_arrays([*kept, texts, inside], ["page_id", "url", "host", "page", "texts", "inside"])
+            shown = pa.array([[{"subtree": subtree, "rest": rest} for subtree, rest in s] for _, s in read], _SHOWN)
+            names = ["page_id", "url", "host", "page"]
+            kept = [batch.column(name) for name in names]
+            yield pa.RecordBatch.from_arrays([*kept, texts, inside, shown], [*names, "texts", "inside", "shown"])
 
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     named = pages.select(
@@ -202,6 +229,17 @@ def _parsed(pages: DataFrame) -> DataFrame:
     return named.mapInArrow(parse, PARSED)
 
 
+def _template(parsed: DataFrame, template_pages: int) -> DataFrame:
+    """(host, subtree) of the containers that stand beside enough different contents of their host."""
+    shared_dir(parsed.sparkSession)
+    shown = parsed.select("host", F.explode("shown").alias("shown")).select("host", "shown.*").distinct()
+    counts = shown.groupBy("host", "subtree").count()
+    counts = counts.where(F.col("subtree").isNull() | (F.col("count") >= template_pages)).checkpoint()
+    contents = counts.where("subtree IS NULL").select("host", F.col("count").alias("contents"))
+    found = counts.where("subtree IS NOT NULL").join(contents, "host")
+    return found.where(F.col("count") >= F.col("contents") * TEMPLATE_SHARE).select("host", "subtree")
+
+
 def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """page_id, url, text and n_chars (code points) for every row of ``pages(page_id, url, html)``.
 
@@ -215,8 +253,7 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFr
     subtrees = parsed.where(F.size(F.flatten("inside")) > 0).select(
         "host", "page", F.explode(F.array_distinct(F.flatten("inside"))).alias("subtree")
     ).distinct()
-    template = subtrees.groupBy("host", "subtree").count().where(F.col("count") >= template_pages)
-    template = template.select("host", "subtree", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    template = _template(parsed, template_pages).select("host", "subtree", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     # A large site's template is on all its pages: the salt spreads those rows over several tasks.
     removed = subtrees.withColumn("salt", salt).join(template.withColumn("salt", F.col("salt").cast("long")), ["host", "subtree", "salt"])
     removed = removed.groupBy("page").agg(F.collect_set("subtree").alias("removed"))

@@ -85,6 +85,21 @@ def test_copied_articles_keep_their_text(spark):
     assert main_text.main_texts(df.limit(0)).count() == 0
 
 
+def test_shared_parts_of_articles_are_not_template(spark):
+    body = "<div><p>A long story that was posted again.</p><p>It ends here.</p></div>"
+    table = "<table><tr><td>Shared figures</td></tr></table>"
+    rows = [(i, f"http://copies/{i}", f"<h1>Story</h1>{body}") for i in range(9)]
+    rows += [(10 + i, f"http://titles/{i}", f"<h1>Story {i}</h1>{body}") for i in range(9)]
+    rows += [(20 + i, f"http://frame/{i}", f"<div><article><h1>Story</h1>{body}</article>End</div>Motto {i}") for i in range(9)]
+    rows += [
+        (100 + i, f"http://large/{i}", f"<div>Motto</div><p>Article number {i} of this site</p>{table if i < 6 else ''}") for i in range(60)
+    ]
+    found = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "A long story that was posted again.\nIt ends here."
+    assert (found[3], found[13], found[23]) == (f"Story\n{story}", f"Story 3\n{story}", f"Story\n{story}")
+    assert found[103] == "Article number 3 of this site\nShared figures"
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(700, 24))
