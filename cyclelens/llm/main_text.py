@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -52,17 +53,31 @@ BLOCKS = frozenset(
 # Containers that a site's template is made of; text elements alone are never deleted.
 CONTAINERS = frozenset("section div ul ol dl table details figure fieldset center search".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-RAW = frozenset("script style textarea title noscript iframe template svg".split())
-# Tags whose start ends an open element of these kinds.
+RAW = frozenset("script style textarea title noscript iframe".split())
+HEAD_PARTS = frozenset("head base link meta title style script noscript template".split())
+# All elements that the end tag of an inline element does not reach across.
+PARTS = BLOCKS | frozenset("head header nav footer aside form menu dialog button object template svg select".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CELLS = frozenset("td th caption".split())
+_ROWS = _CELLS | {"tr"}
+_GROUPS = _ROWS | {"thead", "tbody", "tfoot"}
+_TABLE = frozenset(["table", "template"])
+_LIST = PARTS - frozenset("li dt dd address div p".split())
+# Tags whose start ends open elements of the first kinds, unless one of the second kinds stands between.
 ENDS = {
-    "li": frozenset(["li"]),
-    "dt": frozenset(["dt", "dd"]),
-    "dd": frozenset(["dt", "dd"]),
-    "tr": frozenset(["tr", "td", "th"]),
-    "td": frozenset(["td", "th"]),
-    "th": frozenset(["td", "th"]),
-    "option": frozenset(["option"]),
-}
+    "li": (frozenset(["li"]), _LIST),
+    "dt": (frozenset(["dt", "dd"]), _LIST),
+    "dd": (frozenset(["dt", "dd"]), _LIST),
+    "td": (_CELLS, _TABLE),
+    "th": (_CELLS, _TABLE),
+    "tr": (_ROWS, _TABLE),
+    "thead": (_GROUPS, _TABLE),
+    "tbody": (_GROUPS, _TABLE),
+    "tfoot": (_GROUPS, _TABLE),
+} | {tag: (HEADINGS, PARTS - HEADINGS) for tag in HEADINGS}
+# What any block's start ends: a paragraph, and a drawing that was left open.
+_LINES = (frozenset(["p"]), _CELLS | frozenset("table button object template".split()))
+_DRAWING = (frozenset(["svg", "math"]), frozenset(["foreignobject", "template"]))
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL
@@ -94,6 +109,8 @@ class _Page:
         self.blocks: list[tuple[str, bool, list[int]]] = []  # text, inside the article, numbers of its containers
         self.containers: list[list[int]] = []  # first and last block of every container
         self.open: list[tuple[str, int]] = []  # tag, and its container's number or -1
+        self.kinds: defaultdict[str, int] = defaultdict(int)  # open elements by tag
+        self.left_out = -1  # place of the open element that is left out with all it holds, or -1
         self.line: list[str] = []
         self.articles = 0
 
@@ -103,28 +120,73 @@ class _Page:
         if text:
             self.blocks.append((text, self.articles > 0, [number for _, number in self.open if number >= 0]))
 
-    def enter(self, tag: str) -> None:
+    def enter(self, tag: str, leave_out: bool = False) -> None:
         number = -1
-        if tag in CONTAINERS:
-            number = len(self.containers)
-            self.containers.append([len(self.blocks), len(self.blocks)])
-        self.articles += tag in ("article", "main")
+        if leave_out and self.left_out < 0:
+            self.left_out = len(self.open)
+        if self.left_out < 0:
+            if tag in CONTAINERS:
+                number = len(self.containers)
+                self.containers.append([len(self.blocks), len(self.blocks)])
+            self.articles += tag in ("article", "main")
         self.open.append((tag, number))
+        self.kinds[tag] += 1
 
     def leave(self, depth: int) -> None:
+        kept = self.open[depth : self.left_out if self.left_out >= 0 else None]
+        if any(tag in PARTS for tag, _ in kept):
+            self.end_block()
         while len(self.open) > depth:
             tag, number = self.open.pop()
+            self.kinds[tag] -= 1
+            if 0 <= self.left_out <= len(self.open):
+                if self.left_out == len(self.open):
+                    self.left_out = -1
+                continue
             self.articles -= tag in ("article", "main")
             if number >= 0:
                 self.containers[number][1] = len(self.blocks)
 
-    def close(self, tags: frozenset[str], within: frozenset[str] = frozenset()) -> None:
+    def close(self, tags: frozenset[str], within: frozenset[str] = frozenset(), every: bool = False) -> None:
+        """End the innermost open element of these kinds, or ``every`` one, that no element of ``within`` encloses."""
+        wanted, found = 0, -1
+        for tag in tags:
+            wanted += self.kinds[tag]
+        if not wanted:
+            return
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] in tags:
-                return self.leave(depth)
-            if self.open[depth][0] in within:
-                return None
-        return None
+            if not wanted:
+                break
+            tag = self.open[depth][0]
+            if tag in tags:
+                found, wanted = depth, wanted - 1 if every else 0
+            elif tag in within:
+                break
+        if found >= 0:
+            self.leave(found)
+
+    def start(self, tag: str) -> None:
+        """End what the start of this element ends without an end tag."""
+        if self.kinds["head"] and tag not in HEAD_PARTS:
+            self.close(frozenset(["head"]), frozenset(["template"]))
+        if tag in PARTS and tag not in HEAD_PARTS and tag not in ("svg", "button", "object", "select"):
+            if self.kinds["svg"] or self.kinds["math"]:
+                self.close(*_DRAWING)
+            if tag in ENDS:
+                self.close(*ENDS[tag], every=True)
+            if self.kinds["p"]:
+                self.close(*_LINES)
+
+    def end(self, tag: str) -> None:
+        if not self.kinds[tag] and tag not in HEADINGS:
+            return
+        if tag in PARTS:
+            self.close(HEADINGS if tag in HEADINGS else frozenset([tag]), ENDS[tag][1] if tag in ENDS else frozenset())
+            return
+        before = len(self.open)
+        self.close(frozenset([tag]), PARTS)
+        if len(self.open) == before and self.left_out >= 0 and self.open[self.left_out][0] == tag:
+            self.leave(self.left_out)  # blocks left open in a left-out inline element end with it
 
 
 def _hash(text: str) -> int:
@@ -144,10 +206,9 @@ def page_blocks(source: str | None) -> tuple[list[tuple[str, list[int]]], list[t
     main element with text, only what stands in it counts.
     """
     source, page, at = source or "", _Page(), 0
-    skipped, depth = "", 0  # the element being left out, and how many of its kind are open
     while at < len(source):
         found = _MARKUP.search(source, at)
-        if not skipped:
+        if page.left_out < 0:
             page.line.append(source[at : found.start() if found else len(source)])
         if not found:
             break
@@ -156,30 +217,28 @@ def page_blocks(source: str | None) -> tuple[list[tuple[str, list[int]]], list[t
         if not tag:
             continue
         closing, single = bool(found[1]), tag in VOID or found[3].endswith("/")
-        if skipped:
-            if tag == skipped and not single:
-                depth += -1 if closing else 1
-                skipped = skipped if depth else ""
-            continue
-        if not closing and _never_text(tag, found[3], page.articles > 0):
-            if tag in BLOCKS or tag in NEVER_TEXT:
+        block = tag in BLOCKS or tag == "header"
+        if closing:
+            if block and page.left_out < 0:
                 page.end_block()
-            if tag in RAW and not single:
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source)
-            elif not single:
-                skipped, depth = tag, 1
+            page.end(tag)
             continue
-        if tag == "br":
-            page.line.append(" ")
-        elif tag in BLOCKS or tag == "header":
-            page.end_block()
-            if closing:
-                page.close(frozenset([tag]))
-            elif not single:
-                if tag in ENDS:
-                    page.close(ENDS[tag], frozenset(["ul", "ol", "dl", "table"]))
-                page.enter(tag)
+        page.start(tag)
+        if tag in RAW and not single:
+            end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
+            if end:
+                if page.left_out < 0:
+                    page.end_block()
+                at = end.end()
+                continue
+        leave_out = page.left_out < 0 and _never_text(tag, found[3], page.articles > 0)
+        if page.left_out < 0:
+            if block or (leave_out and tag in NEVER_TEXT):
+                page.end_block()
+            elif tag == "br":
+                page.line.append(" ")
+        if not single:
+            page.enter(tag, leave_out)
     page.end_block()
     page.leave(0)
     some = any(inside for _, inside, _ in page.blocks)

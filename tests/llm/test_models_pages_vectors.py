@@ -100,6 +100,29 @@ def test_shared_parts_of_articles_are_not_template(spark):
     assert found[103] == "Article number 3 of this site\nShared figures"
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        "<p class=ad>Buy<p>One</p><p>Two</p>",
+        "<ul><li class=ad>Buy<li>One</ul><p>Two",
+        "<table><tr class=ad><td>Buy<td>now<tr><td>One</table><p>Two",
+        "<table><tr><td class=ad>Buy<td>One</table>Two",
+        "<div><nav><ul><li>Menu</div><p>One<p>Two",
+        "<div><aside>More <b>here</div><div>One</div>Two",
+        "<p>One <span class=ad>Buy</p><p>Two",
+        "<h2 class=ad>Buy</h3><p>One<p>Two",
+        "<head><title>t</title><body><p>One<p>Two",
+        "<head><title>t</head><p>One<p>Two",
+        "<svg><path d=''><p>One</p>Two",
+        "<div class=ad><div>Buy <span>now</span></div> or <p>later</p> then</div>One<p>Two",
+        "<template><div>Buy</div></template>One<nav><script>'</nav>'</script>Menu</nav>Two",
+    ],
+)
+def test_left_out_elements_end_without_end_tags(source):
+    blocks, _ = main_text.page_blocks(source)
+    assert [text for text, _ in blocks] == ["One", "Two"]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(700, 24))
