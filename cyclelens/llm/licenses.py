@@ -1,8 +1,9 @@
 """Licence statements in documents, found by ordered signature rules.
 
 A rule is a regular expression for one licence in one form of statement, such
-as an identifier tag or "licensed under the ...". Rules are grouped by keyword
-and only those whose keyword is in the text are tried. Detections overlap a
+as an identifier tag or "licensed under the ...". Rules are grouped by keyword,
+a piece of text that each of their matches holds, and only those whose keyword
+is in the text are tried. Detections overlap a
 lot, so they are resolved by priority: one that lies within a detection of a
 stronger form, or within a longer one of the same form, is dropped.
 """
@@ -26,7 +27,7 @@ BASE_PHRASES = {
 }
 BASE_STRENGTH = 0.6
 
-# Licences: label, keyword that must be in the text, and how the licence is named there. Texts are matched in
+# Licences: label, keyword that every match holds, and how the licence is named there. Texts are matched in
 # lower case with every run of punctuation and white space as one space.
 LICENCES = (
     ("apache-2.0", "apache", r"apache(?: software)?(?: licen[cs]e)?(?: version| v)? ?2(?: 0)?"),
@@ -39,19 +40,23 @@ LICENCES = (
     ("bsd-4-clause", "bsd", r"(?:bsd 4 clause|(?:4|four) clause bsd|original bsd)"),
     ("bsd", "bsd", r"bsd(?: style)?"),
     ("0bsd", "0bsd", r"0bsd"),
-    ("gpl-2.0", "2", r"(?:gnu )?(?:gpl|general public licen[cs]e)(?: version| v)? ?2(?: 0)?(?: only| or later)?"),
-    ("gpl-3.0", "3", r"(?:gnu )?(?:gpl|general public licen[cs]e)(?: version| v)? ?3(?: 0)?(?: only| or later)?"),
+    ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version| v)? ?2(?: 0)?(?: only| or later)?"),
+    ("gpl-2.0", "general public", r"(?:gnu )?general public licen[cs]e(?: version| v)? ?2(?: 0)?(?: only| or later)?"),
+    ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version| v)? ?3(?: 0)?(?: only| or later)?"),
+    ("gpl-3.0", "general public", r"(?:gnu )?general public licen[cs]e(?: version| v)? ?3(?: 0)?(?: only| or later)?"),
     ("gpl-2.0", "gplv2", r"gplv2"),
     ("gpl-3.0", "gplv3", r"gplv3"),
     ("gpl", "gpl", r"(?:gnu )?gpl"),
-    ("lgpl-2.1", "2", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e)(?: version| v)? ?2 1(?: only| or later)?"),
-    ("lgpl-3.0", "3", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e)(?: version| v)? ?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl(?: version| v)? ?2 1(?: only| or later)?"),
+    ("lgpl-2.1", "lesser general", r"(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?2 1(?: only| or later)?"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl(?: version| v)? ?3(?: 0)?(?: only| or later)?"),
+    ("lgpl-3.0", "lesser general", r"(?:gnu )?lesser general public licen[cs]e(?: version| v)? ?3(?: 0)?(?: only| or later)?"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[cs]e"),
+    ("lgpl", "lesser general", r"(?:gnu )?lesser general public licen[cs]e"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl(?:(?: version| v)? ?3(?: 0)?)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[cs]e"),
     ("gfdl", "gfdl", r"(?:gnu )?gfdl"),
-    ("gfdl", "documentation", r"(?:gnu )?free documentation licen[cs]e"),
+    ("gfdl", "free documentation", r"(?:gnu )?free documentation licen[cs]e"),
     ("mpl-2.0", "mpl", r"mpl(?: version| v)? ?2(?: 0)?"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e(?:(?: version| v)? ?2(?: 0)?)?"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e(?: version| v)? ?1 1"),
@@ -59,14 +64,14 @@ LICENCES = (
     ("epl-1.0", "eclipse", r"eclipse public licen[cs]e(?: version| v)? ?1 0"),
     ("edl-1.0", "eclipse", r"eclipse distribution licen[cs]e"),
     ("cddl-1.0", "cddl", r"cddl(?: 1 0)?"),
-    ("cddl-1.0", "distribution", r"common development and distribution licen[cs]e"),
+    ("cddl-1.0", "common development", r"common development and distribution licen[cs]e"),
     ("eupl-1.2", "eupl", r"eupl(?: 1 2)?"),
-    ("eupl-1.2", "union", r"european union public licen[cs]e"),
+    ("eupl-1.2", "european union", r"european union public licen[cs]e"),
     ("artistic-2.0", "artistic", r"artistic(?: licen[cs]e)?(?: 2 0)?"),
     ("bsl-1.0", "boost", r"boost software(?: licen[cs]e)?(?: 1 0)?"),
-    ("busl-1.1", "business", r"business source(?: licen[cs]e)?(?: 1 1)?"),
+    ("busl-1.1", "business source", r"business source(?: licen[cs]e)?(?: 1 1)?"),
     ("sspl-1.0", "sspl", r"sspl(?: 1 0)?"),
-    ("sspl-1.0", "side", r"server side public licen[cs]e"),
+    ("sspl-1.0", "server side", r"server side public licen[cs]e"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
@@ -75,21 +80,20 @@ LICENCES = (
     ("php-3.01", "php", r"php"),
     ("openssl", "openssl", r"openssl"),
     ("ofl-1.1", "ofl", r"(?:sil )?ofl(?: 1 1)?"),
-    ("ofl-1.1", "font", r"(?:sil )?open font licen[cs]e"),
+    ("ofl-1.1", "open font", r"(?:sil )?open font licen[cs]e"),
     ("odbl", "odbl", r"odbl(?: 1 0)?"),
-    ("odbl", "database", r"open(?: data commons)? database licen[cs]e"),
+    ("odbl", "database licen", r"open(?: data commons)? database licen[cs]e"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-sa", "sa", r"(?:cc|creative commons) by sa(?: \d 0)?"),
-    ("cc-by-nc", "nc", r"(?:cc|creative commons) by nc(?: \d 0)?"),
-    ("cc-by-nd", "nd", r"(?:cc|creative commons) by nd(?: \d 0)?"),
-    ("cc-by-nc-sa", "nc", r"(?:cc|creative commons) by nc sa(?: \d 0)?"),
-    ("cc-by-nc-nd", "nc", r"(?:cc|creative commons) by nc nd(?: \d 0)?"),
-    ("cc-by", "by", r"(?:cc|creative commons) by(?: \d 0)?"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution share ?alike(?: \d 0)?"),
-    ("cc-by-sa", "share", r"creative commons attribution share alike(?: \d 0)?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial(?: \d 0)?"),
-    ("cc-by", "attribution", r"creative commons attribution(?: \d 0)?"),
-    ("public-domain", "domain", r"public domain"),
+    ("cc-by-sa", "by sa", r"(?:cc|creative commons) by sa(?: \d 0)?"),
+    ("cc-by-nc", "by nc", r"(?:cc|creative commons) by nc(?: \d 0)?"),
+    ("cc-by-nd", "by nd", r"(?:cc|creative commons) by nd(?: \d 0)?"),
+    ("cc-by-nc-sa", "by nc sa", r"(?:cc|creative commons) by nc sa(?: \d 0)?"),
+    ("cc-by-nc-nd", "by nc nd", r"(?:cc|creative commons) by nc nd(?: \d 0)?"),
+    ("cc-by", " by", r"(?:cc|creative commons) by(?: \d 0)?"),
+    ("cc-by-sa", "attribution share", r"creative commons attribution share ?alike(?: \d 0)?"),
+    ("cc-by-nc", "attribution noncommercial", r"creative commons attribution noncommercial(?: \d 0)?"),
+    ("cc-by", "commons attribution", r"creative commons attribution(?: \d 0)?"),
+    ("public-domain", "public domain", r"public domain"),
 )
 
 # Forms of statement, strongest first: what stands around a licence's name, and how sure it makes the detection.
@@ -120,7 +124,8 @@ def _signatures() -> dict[str, list[Signature]]:
 
 
 SIGNATURES = _signatures()
-STATEMENT_WORDS = frozenset("license licence licensed licenced released distributed published available dedicated".split())
+# Every form holds one of these.
+STATEMENT_PARTS = ("license", "licence", "released", "distributed", "published", "available", "dedicated")
 
 
 def resolve(found: list[tuple[int, int, Signature]]) -> list[tuple[int, int, Signature]]:
@@ -145,25 +150,21 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     words = (text or "").encode("utf-8", "replace").lower().translate(_SEPARATORS).split(b" ")
     words = [w for w in words if w] if b"" in words else words
-    present = {w.decode() for w in _KEYWORDS.intersection(words)}
-    if not present:
-        return len(words), 0, None, None, "", "", 0.0
     joined = b" " + b" ".join(words) + b" "
     places, base = [], set()
     for phrase, label in BASE_PHRASES.items():
-        if present.issuperset(phrase.split()):
-            wanted, at = f" {phrase} ".encode(), -1
-            word, counted = 0, 0
-            while (at := joined.find(wanted, at + 1)) >= 0:
-                word, counted = word + joined.count(b" ", counted, at), at
-                places.append(word)
-                base.add(label)
+        wanted, at = f" {phrase} ".encode(), -1
+        word, counted = 0, 0
+        while (at := joined.find(wanted, at + 1)) >= 0:
+            word, counted = word + joined.count(b" ", counted, at), at
+            places.append(word)
+            base.add(label)
     found: list[tuple[int, int, Signature]] = []
-    if present & STATEMENT_WORDS:
-        plain = joined.decode("utf-8", "replace")
-        for keyword in sorted(present & SIGNATURES.keys()):
-            for rule in SIGNATURES[keyword]:
-                found.extend((m.start(), m.end(), rule) for m in rule.pattern.finditer(plain))
+    plain = joined.decode("utf-8", "replace")
+    if any(part in plain for part in STATEMENT_PARTS):
+        for keyword, rules in SIGNATURES.items():
+            if keyword in plain:
+                found.extend((m.start(), m.end(), rule) for rule in rules for m in rule.pattern.finditer(plain))
     kept = resolve(found)
     score = max([rule.strength for _, _, rule in kept] + [BASE_STRENGTH] * bool(base) + [0.0])
     labels = base | {rule.label for _, _, rule in kept}
@@ -173,9 +174,6 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
 
 # Every ASCII character but a-z and 0-9 separates words.
 _SEPARATORS = bytes(b if b >= 128 or chr(b).isdigit() or 97 <= b <= 122 else 32 for b in range(256))
-_KEYWORDS = frozenset(
-    word.encode() for word in {*SIGNATURES, *STATEMENT_WORDS, *(w for phrase in BASE_PHRASES for w in phrase.split())}
-)
 SCHEMA = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, "
     "base_labels string, labels string, score double"

@@ -211,6 +211,26 @@ def test_licence_statements(spark, odd_docs):
     assert licenses.license_scan(odd_docs).count() == odd_docs.count()
 
 
+def test_keywords_drop_no_licence_statement(monkeypatch):
+    stated = {
+        "Licensed under the GPL v3.": "gpl-3.0",
+        "Licensed under GPL v2.0": "gpl-2.0",
+        "released under the LGPL v2.1": "lgpl-2.1",
+        "It may be redistributed under the GPL": "gpl",
+        "relicensed under apache2": "apache-2.0",
+        "the FreeBSD license": "bsd-2-clause",
+    }
+    assert {text: licenses.scan(text)[5] for text in stated} == stated
+    names = "apache2|apache v1.1|mit|isc|freebsd|gplv2|gpl3|lgpl v3|lesser general public license 2.1|agpl3|cc by-nc-sa 4.0|mpl2|cddl"
+    names += "|creative commons attribution sharealike|open data commons database license|public domain|server side public license"
+    forms = ("SPDX-License-Identifier: {}", "redistributed under {}", "republished in the {}", "see the {} license", "{} licence")
+    texts = [*stated, *(form.format(name) for name in names.split("|") for form in forms)]
+    quick = [licenses.scan(text) for text in texts]
+    monkeypatch.setattr(licenses, "SIGNATURES", {"": [rule for rules in licenses.SIGNATURES.values() for rule in rules]})
+    monkeypatch.setattr(licenses, "STATEMENT_PARTS", ("",))
+    assert quick == [licenses.scan(text) for text in texts]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for result in (
