@@ -1,7 +1,8 @@
 """Licence statements in documents, found by ordered signature rules.
 
-A rule is a regular expression for one licence in one form of statement, such
-as an identifier tag or "licensed under the ...". Rules are grouped by keyword,
+A rule is a regular expression for one licence: either a distinctive sentence of
+its text or notice, or its name in one form of statement, such as an identifier
+tag or "licensed under the ...". Rules are grouped by keyword,
 a piece of text that each of their matches holds, and only those whose keyword
 is in the text are tried. Detections overlap a
 lot, so they are resolved by priority: one that lies within a detection of a
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclelens.llm.license_notices import NOTICES
+
 # Phrases that always count, and their labels.
 BASE_PHRASES = {
     "cc by": "cc-by",
@@ -113,8 +116,17 @@ class Signature:
     strength: float
 
 
+def _notices() -> dict[str, list[Signature]]:
+    """The rules for licences' own wording, by keyword."""
+    rules: dict[str, list[Signature]] = {}
+    for label, priority, keyword, wording in NOTICES:
+        pattern = re.compile(rf"(?<= )(?:{wording})(?= )")
+        rules.setdefault(keyword, []).append(Signature(label, pattern, priority, FORMS[priority][1]))
+    return rules
+
+
 def _signatures() -> dict[str, list[Signature]]:
-    """All rules by keyword, one for every licence and form."""
+    """The rules for statements that name a licence, by keyword, one for every licence and form."""
     rules: dict[str, list[Signature]] = {}
     for priority, (form, strength) in enumerate(FORMS):
         for label, keyword, name in LICENCES:
@@ -123,8 +135,9 @@ def _signatures() -> dict[str, list[Signature]]:
     return rules
 
 
+NOTICE_SIGNATURES = _notices()
 SIGNATURES = _signatures()
-# Every form holds one of these.
+# Every form of statement holds one of these.
 STATEMENT_PARTS = ("license", "licence", "released", "distributed", "published", "available", "dedicated")
 
 
@@ -161,8 +174,9 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
             base.add(label)
     found: list[tuple[int, int, Signature]] = []
     plain = joined.decode("utf-8", "replace")
-    if any(part in plain for part in STATEMENT_PARTS):
-        for keyword, rules in SIGNATURES.items():
+    stated = any(part in plain for part in STATEMENT_PARTS)
+    for signatures in (NOTICE_SIGNATURES, SIGNATURES) if stated else (NOTICE_SIGNATURES,):
+        for keyword, rules in signatures.items():
             if keyword in plain:
                 found.extend((m.start(), m.end(), rule) for rule in rules for m in rule.pattern.finditer(plain))
     kept = resolve(found)

@@ -231,6 +231,28 @@ def test_keywords_drop_no_licence_statement(monkeypatch):
     assert quick == [licenses.scan(text) for text in texts]
 
 
+def test_licences_are_known_by_their_own_wording():
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the "
+    gnu += "License, or (at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted. "
+    texts = {
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation '
+        'files (the "Software"), to deal in the Software without restriction': "mit",
+        bsd: "bsd",
+        bsd + "Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived "
+        "from this software": "bsd,bsd-3-clause",
+        gnu.format("", 2): "gpl,gpl-2.0",
+        gnu.format("", 3): "gpl,gpl-3.0",
+        gnu.format("Affero ", 3): "agpl-3.0,gpl",
+        gnu.format("Lesser ", "2.1"): "gpl,lgpl-2.1",
+        "either version 2 of the License, or any later version": "gpl-2.0",
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": "cc-by-nc-sa",
+    }
+    assert {text: licenses.scan(text)[5] for text in texts} == texts
+    for _, _, keyword, wording in licenses.NOTICES:
+        assert keyword in wording
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for result in (
