@@ -24,7 +24,7 @@ QUERY_BLOCK = 4_096
 BITS_PER_DIMENSION = 2
 ERROR_WIDTH = 3.0  # standard errors; about one estimate in a thousand lies further off
 _STEP = 256  # queries estimated at once
-RESULT = "query_id long, vec_id long, score double"
+RESULT = "query_id long, vec_id long, score double, asks long"  # asks tells queries with the same id apart
 
 
 @lru_cache(maxsize=4)
@@ -98,22 +98,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     without an id, and vectors that are null, zero, or hold null or non-finite
     numbers take no part. Vectors of different lengths are not compared. A
     query with fewer than ``k`` candidates gets them all, one with none no row.
+
+    Rows equal in id and embedding count once. Different vectors that share an
+    id all take part: each can be found under it, and each asks for its own
+    ``k`` neighbours.
     """
     numbers = F.col("embedding").cast("array<double>")
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = sound & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
 
     def clean(df: DataFrame) -> DataFrame:
-        return df.select(F.col("vec_id").cast("long"), numbers.alias("embedding")).where(usable).dropDuplicates(["vec_id"])
+        return df.select(F.col("vec_id").cast("long"), numbers.alias("embedding")).where(usable).distinct()
 
     vectors, queries = clean(vectors), clean(queries)
     counts = [max(1, -(-df.count() // size)) for df, size in ((vectors, VECTOR_BLOCK), (queries, QUERY_BLOCK))]
-    own = [F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int") for count in counts]
+    own = [F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)).cast("int") for count in counts]
     every = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in counts]
     width = F.size("embedding")
     keys = ["width", "vector_block", "query_block"]
     left = _index(vectors).withColumns({"width": width, "vector_block": own[0]}).withColumn("query_block", every[1])
-    right = queries.withColumns({"width": width, "query_block": own[1]}).withColumn("vector_block", every[0])
+    asks = F.xxhash64("embedding")
+    right = queries.withColumns({"width": width, "query_block": own[1], "asks": asks}).withColumn("vector_block", every[0])
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         found = []
@@ -124,10 +129,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 codes, block["length"].to_numpy(), block["fit"].to_numpy(), k,
             )
         parts = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-        kinds = (pa.int64(), pa.int64(), pa.float64())
-        return pa.table([pa.array(c, t) for c, t in zip(parts, kinds, strict=True)], ["query_id", "vec_id", "score"])
+        parts.append(np.repeat(asked["asks"].to_numpy(), [len(ids) for ids, _, _ in found]) if found else [])
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
+        return pa.table([pa.array(c, t) for c, t in zip(parts, kinds, strict=True)], ["query_id", "vec_id", "score", "asks"])
 
     near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, RESULT)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "asks").orderBy(F.desc("score"), "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -142,3 +142,12 @@ def test_nearest_vectors(spark):
     assert hits / 350 > 0.98
     assert len(vectors.nearest(df.where("vec_id < 3"), df.where("vec_id = 0"), k=10).collect()) == 2
     assert vectors.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_vectors_that_share_an_id_all_take_part(spark):
+    rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (2, [0.0, 5.0]), (2, [0.0, 5.0]), (3, [2.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vectors.nearest(df, df.where("vec_id < 3"), k=3).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id, r.score) for r in found) == [
+        (1, 1, 2, 3.0), (1, 2, 3, 2.0), (1, 3, 2, 0.0), (2, 1, 3, 5.0), (2, 1, 3, 6.0), (2, 2, 1, 0.0), (2, 2, 1, 3.0)
+    ]
