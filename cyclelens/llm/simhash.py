@@ -137,12 +137,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of ``docs`` for each near-duplicate component: the one with the smallest doc_id.
 
-    Of rows that repeat that doc_id, one stays. Rows without a doc_id cannot be
-    told apart and all stay. Every column of ``docs`` is kept.
+    Rows are told apart by doc_id and text, so unrelated texts that share a
+    doc_id each count. A row without a doc_id stays only if its component has
+    none with one. Of rows that repeat both, one stays. Every column of
+    ``docs`` is kept.
     """
-    groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
-    keep = groups.where("doc_id = component_id").select("doc_id", F.lit(True).alias("__first")).distinct()
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    numbered = docs.join(keep, "doc_id", "left").withColumn("__turn", turn)
-    kept = numbered.where(F.col("doc_id").isNull() | (F.col("__first") & (F.col("__turn") == 1)))
-    return kept.select(*docs.columns)
+    text = F.coalesce("text", F.lit(""))
+    # Two hashes with different seeds: rows without a doc_id are told apart by the text alone.
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(text), F.xxhash64(F.lit(1), text))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words, max_bits)
+    keep = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct()
+    turn = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    numbered = docs.withColumn("__key", key).join(keep, "__key").withColumn("__turn", turn)
+    return numbered.where("__turn = 1").select(*docs.columns)

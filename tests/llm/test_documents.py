@@ -72,7 +72,15 @@ def test_one_document_of_each_group_stays(odd_docs):
     kept = simhash.first_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert ids.count(None) == 2 and ids.count(5) == 1 and not {6, 7} & set(ids)
+    assert ids.count(None) == 0 and ids.count(5) == 1 and not {6, 7} & set(ids)
+
+
+def test_texts_that_share_an_id_each_stay(spark):
+    rng = random.Random(8)
+    one, two, three = (words(rng, 60) for _ in range(3))
+    rows = [(1, one), (1, two), (1, two), (2, one), (None, three), (None, three), (None, one)]  # invented texts
+    kept = simhash.first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and {tuple(r) for r in kept} == {(1, one), (1, two), (None, three)}
 
 
 def test_rule_measurements(odd_docs):
