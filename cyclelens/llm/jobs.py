@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclelens.llm import batches, licenses, main_text, mixture, packing, quality, rules, simhash, toxicity
+from cyclelens.llm import alignment, batches, language_model, licenses, main_text, mixture, packing, quality, rules, simhash
+from cyclelens.llm import toxicity, whitening
 from cyclelens.llm import vectors as vector_search
 
 
@@ -63,3 +64,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def license_labels(spark: SparkSession, root: str) -> DataFrame:
     """Licence statements found in every document."""
     return licenses.license_scan(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding along the first eight principal components, in standard deviations."""
+    return whitening.whiten(_table(spark, root, "embeddings"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is under an n-gram model of the documents outside a held-out seventh."""
+    return language_model.text_scores(_table(spark, root, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.aligned_documents(_table(spark, root, "documents"))
