@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclelens.sources.storage import shared_dir
+from cyclelens.sources.storage import new_run_dir, shared_dir, stored
 
 TEMPLATE_PAGES = 5  # template stands beside so many different contents of a host at least,
 TEMPLATE_SHARE = 0.2  # and beside this share of all its different contents
@@ -43,8 +43,13 @@ NEVER_WORDS = frozenset(
     "notice notices alert cookie cookies consent gdpr popup modal overlay newsletter subscribe signup login "
     "share sharing social hidden".split()
 )
-# First words of names that tell how a page is laid out, such as "with-sidebar", not what an element is.
-LAYOUT_WORDS = frozenset("has with without no not page site".split())
+# Class names that mark an advert even on a heading or inside a line.
+ADVERTS = frozenset("ad ads advert adverts advertisement sponsored".split())
+# Words in names that tell how a page is laid out, such as "post-with-sidebar", not what an element is.
+LAYOUT_WORDS = frozenset("has with without no not".split())
+LAYOUT_STARTS = frozenset("page site".split())
+# What may stand beside those words in an id that names a role; any other word makes it a heading's anchor.
+ID_WORDS = frozenset("main left right top bottom primary secondary global site page box bar area list block wrapper container".split())
 # Elements that begin and end a block of text; all others are part of the running line.
 BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
@@ -79,24 +84,51 @@ ENDS = {
 _LINES = (frozenset(["p"]), _CELLS | frozenset("table button object template".split()))
 _DRAWING = (frozenset(["svg", "math"]), frozenset(["foreignobject", "template"]))
 
+# An attribute with its value in quotes or without; a quote that is never closed is part of a name.
+_ATTRIBUTE = r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|((?!["'])[^\s>]++)))?+"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.DOTALL
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:"
+    + re.sub(r"\((?!\?)", "(?:", _ATTRIBUTE)
+    + r"|[\s/=])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+    re.DOTALL,
 )
-_NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _WORDS = re.compile(r"[a-z]+")
 
 
-def _never_text(tag: str, attributes: str, in_article: bool) -> bool:
+def _attributes(source: str) -> dict[str, str]:
+    """Values by lower-case name; of a repeated name the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTES.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _never_text(tag: str, source: str, in_article: bool) -> bool:
+    """Whether an element with these attributes is left out with all it holds.
+
+    Names tell what containers and paragraphs are for; on headings and inside
+    a line they are anchors and styles, unless they name an advert.
+    """
     if tag in NEVER_TEXT:
         return not (in_article and tag == "header")  # an article's own header holds its heading
-    if not attributes or tag in ("html", "body", "main", "article"):
+    if not source.strip() or tag in ("html", "body", "main", "article"):
         return False
-    if _HIDDEN.search(attributes):
+    attributes = _attributes(source)
+    if "hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true":
+        return True
+    if _UNSEEN.search(attributes.get("style", "")):
         return True
-    for name in " ".join("".join(found) for found in _NAMED.findall(attributes)).lower().split():
-        words = _WORDS.findall(name)
-        if words and words[0] not in LAYOUT_WORDS and not NEVER_WORDS.isdisjoint(words):
+    classes = attributes.get("class", "").lower().split()
+    if tag not in BLOCKS or tag in HEADINGS:
+        return not ADVERTS.isdisjoint(classes)
+    names = [_WORDS.findall(name) for name in [*classes, *attributes.get("role", "").lower().split()]]
+    if tag != "section" and "section" not in classes:  # there, an id is the anchor of the section's heading
+        words = _WORDS.findall(attributes.get("id", "").lower())
+        names += [words] if NEVER_WORDS.union(ID_WORDS).issuperset(words) else []
+    for words in names:
+        if words and words[0] not in LAYOUT_STARTS and LAYOUT_WORDS.isdisjoint(words) and not NEVER_WORDS.isdisjoint(words):
             if not (in_article and "header" in words):
                 return True
     return False
@@ -202,8 +234,9 @@ def page_blocks(source: str | None) -> tuple[list[tuple[str, list[int]]], list[t
 
     The second list has, for every container with at most half of the text, its
     hash and that of the text outside it; its first entry is (None, hash of the
-    whole text). Markup need not be well formed. If the page has an article or
-    main element with text, only what stands in it counts.
+    whole text). Markup need not be well formed. If a fair part of the page's
+    text stands in article or main elements, only that counts; a short teaser
+    in one does not outweigh a story beside it.
     """
     source, page, at = source or "", _Page(), 0
     while at < len(source):
@@ -241,7 +274,8 @@ def page_blocks(source: str | None) -> tuple[list[tuple[str, list[int]]], list[t
             page.enter(tag, leave_out)
     page.end_block()
     page.leave(0)
-    some = any(inside for _, inside, _ in page.blocks)
+    inside_size = sum(len(text) for text, inside, _ in page.blocks if inside)
+    some = inside_size * 2 >= sum(len(text) for text, inside, _ in page.blocks if not inside) and inside_size > 0
     sizes, sums = [0], [0]  # of the text that counts, up to each block
     for text, inside, _ in page.blocks:
         counts = inside or not some
@@ -307,7 +341,8 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFr
     article text, or with null html, has an empty text. Pages whose url has no
     host count as one host. Repeated rows count as one page and stay repeated.
     """
-    parsed = _parsed(pages)
+    # Kept, as it is read three times and parsing is most of the work.
+    parsed = stored(pages.sparkSession, f"{new_run_dir(pages.sparkSession, 'pages')}/parsed", _parsed(pages))
     salt = F.pmod(F.col("page"), F.lit(SALTS))
     subtrees = parsed.where(F.size(F.flatten("inside")) > 0).select(
         "host", "page", F.explode(F.array_distinct(F.flatten("inside"))).alias("subtree")
