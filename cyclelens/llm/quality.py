@@ -82,6 +82,11 @@ class QualityModel:
     weights: dict[str, np.ndarray]
     empty: float
 
+    @property
+    def informed(self) -> bool:
+        """Whether there were documents of both classes to learn from."""
+        return bool(self.weights["out"].any())
+
     def score(self, text: str | None) -> float:
         """Probability that a text is of good quality."""
         rows = encode_passages(text)

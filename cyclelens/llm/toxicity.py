@@ -1,6 +1,6 @@
 """Toxicity of documents from averaged subword embeddings and a linear softmax.
 
-Each text is cut into passages of two dozen words; a passage is the bag of
+Each text is cut into passages of half a dozen words; a passage is the bag of
 character n-grams of its words, every n-gram has a learnt vector, and the
 average vector feeds a two-class softmax. Vectors and softmax weights are
 trained together, so a misspelt or inflected insult scores through the n-grams
@@ -22,8 +22,9 @@ from cyclelens.llm.labels import held_out, training_sample
 
 BUCKET_BITS = 18
 DIMENSIONS = 8
-NGRAMS = (3, 4, 5)
-PASSAGE_WORDS = 24
+NGRAMS = (3, 4, 5, 6)
+PASSAGE_WORDS = 6  # few, so that one insult is not averaged away
+TOXIC_WEIGHT = 3.0
 _SLICE = 1 << 20  # code points hashed at once, which bounds memory on very long texts
 
 
@@ -80,6 +81,11 @@ class ToxicityModel:
     softmax: np.ndarray
     bias: np.ndarray
 
+    @property
+    def informed(self) -> bool:
+        """Whether there were documents of both classes to learn from."""
+        return bool(self.vectors.any())
+
     def scorer(self) -> Callable[[str | None], float]:
         """A function giving the toxic class's probability in a text's most toxic passage.
 
@@ -97,9 +103,13 @@ class ToxicityModel:
         return score
 
 
-def fit(texts: list[str], toxic: list[int], epochs: int = 8, rate: float = 0.2, seed: int = 7) -> ToxicityModel:
+def fit(
+    texts: list[str], toxic: list[int], epochs: int = 8, rate: float = 0.2, seed: int = 7, weight: float = TOXIC_WEIGHT
+) -> ToxicityModel:
     """Train vectors and softmax together by Adagrad on the passage that decides each document.
 
+    A toxic document counts ``weight`` times, as there are fewer of them.
+
     With no rows, or rows of one class, the model gives that class's share
     (one half without rows) for every text.
     """
@@ -131,7 +141,7 @@ def fit(texts: list[str], toxic: list[int], epochs: int = 8, rate: float = 0.2,
             score = mean @ softmax + bias
             chance = np.exp(score - score.max(axis=1, keepdims=True))
             chance /= chance.sum(axis=1, keepdims=True)
-            error = (chance - np.eye(2)[labels[batch]]) / len(batch)
+            error = (chance - np.eye(2)[labels[batch]]) / len(batch) * np.where(labels[batch], weight, 1)[:, None]
             rows, slot = np.unique(every, return_inverse=True)
             push = (error @ softmax.T / lengths[:, None])[owner]
             grad = np.stack([np.bincount(slot, push[:, d], len(rows)) for d in range(DIMENSIONS)], axis=1)
