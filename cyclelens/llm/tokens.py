@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import string
-import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -26,42 +25,31 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _byte_letters() -> dict[int, str]:
-    """The visible character that stands for each byte in the vocabulary."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = iter(range(256, 512))
-    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
-
-
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its token ids (unsigned 32-bit), special tokens not added.
 
-    The tokenizer ignores case, drops white space and never joins across it,
-    so ids are remembered by lower-cased word. A new word made of letters, with
-    or without punctuation behind it, goes straight to the vocabulary's merges;
-    any other one through the whole tokenizer.
+    The tokenizer drops white space and never joins across it, so ids are
+    remembered by word. Plain English words, with or without punctuation behind
+    them, go straight to the vocabulary's merges in lower case; any other one
+    goes through the whole tokenizer as it stands in the text.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     merges = tokenizer.model.tokenize
-    letters = _byte_letters()
     known: dict[bytes, bytes] = {}
 
     def ids_of(word: bytes) -> bytes:
         core = word.rstrip(_PUNCTUATION)
-        if core and len(core) < len(word) and (core.isalpha() or core.decode().isalpha()):
+        if not core.isalpha():  # for bytes, only a-z and A-Z are letters
+            return array("I", tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        if len(core) < len(word):
             return remembered(core) + remembered(word[len(core) :])
-        text = word.decode()
-        spelt = text if word.isalpha() else None
-        if spelt is None and text.isalpha() and "\u03a3" not in text:  # a capital sigma has two small forms
-            small = unicodedata.normalize("NFC", text).lower()
-            if small.isalpha():
-                spelt = small.encode().decode("latin-1").translate(letters)
-        if spelt is None:
-            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        return array("I", [token.id for token in merges(spelt)]).tobytes()
+        small = word.lower()
+        if small != word:
+            return remembered(small)
+        return array("I", [token.id for token in merges(word.decode())]).tobytes()
 
     def remembered(word: bytes) -> bytes:
         found = known.get(word)
@@ -70,7 +58,7 @@ def text_encoder(path: str) -> Callable[[str | None], np.ndarray]:
         return found
 
     def encode(text: str | None) -> np.ndarray:
-        words = (text or "").encode("utf-8", "replace").lower().split()
+        words = (text or "").encode("utf-8", "replace").split()
         if len(known) > _REMEMBERED:
             known.clear()
         try:
