@@ -107,8 +107,10 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
     shared_dir(fingerprints.sparkSession)
-    members = F.count("*").over(Window.partitionBy("variant"))
-    shared = _variants(fingerprints).withColumn("members", members).where("members > 1").checkpoint()
+    variants = _variants(fingerprints)
+    # Counted in part before the shuffle and joined back, so no task has to hold a crowded variant whole.
+    members = variants.groupBy("variant").agg(F.count("*").alias("members")).where("members > 1")
+    shared = variants.join(members, "variant").checkpoint()
     few = _pairs_by_variant(shared.where(F.col("members") <= JOINED_MEMBERS), max_bits)
     crowded = shared.where(F.col("members") > JOINED_MEMBERS).select("fp").distinct()
     return few.unionByName(_pairs_by_neighbour(crowded, max_bits))
