@@ -113,6 +113,7 @@ NOTICES = (
     ("ms-rl", 1, "microsoft reciprocal license ms rl", r"microsoft reciprocal license ms rl"),
     ("qpl-1.0", 1, "the q public license version 1 0", r"the q public license version 1 0"),
     ("artistic-1.0", 0, "semblance of artistic control over the development of the package", r"the copyright holder maintains some semblance of artistic control over the development of the package"),
+    ("artistic-2.0", 1, "artistic license 2 0", r"artistic license 2 0"),
     ("artistic-2.0", 0, "maintains some artistic control over the development of that package", r"the copyright holder maintains some artistic control over the development of that package"),
     ("perl", 0, "under the same terms as perl itself", r"(?:redistribute it and or modify it )?under the same terms as perl itself"),
     ("ruby", 0, "under the same terms as ruby", r"(?:redistribute it and or modify it )?under the same terms as ruby"),

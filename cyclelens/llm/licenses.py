@@ -70,7 +70,7 @@ LICENCES = (
     ("cddl-1.0", "common development", r"common development and distribution licen[cs]e"),
     ("eupl-1.2", "eupl", r"eupl(?: 1 2)?"),
     ("eupl-1.2", "european union", r"european union public licen[cs]e"),
-    ("artistic-2.0", "artistic", r"artistic(?: licen[cs]e)?(?: 2 0)?"),
+    ("artistic-2.0", "artistic", r"artistic(?: 2 0)?"),
     ("bsl-1.0", "boost", r"boost software(?: licen[cs]e)?(?: 1 0)?"),
     ("busl-1.1", "business source", r"business source(?: licen[cs]e)?(?: 1 1)?"),
     ("sspl-1.0", "sspl", r"sspl(?: 1 0)?"),
@@ -99,13 +99,20 @@ LICENCES = (
     ("public-domain", "public domain", r"public domain"),
 )
 
+# Licences whose names also mean a university, a language or a program: outside of "licensed under", they need the
+# word "license" behind them.
+SHARED_NAMES = frozenset(
+    "mit x11 isc bsd artistic-2.0 bsl-1.0 busl-1.1 zlib postgresql python-2.0 php-3.01 openssl".split()
+)
 # Forms of statement, strongest first: what stands around a licence's name, and how sure it makes the detection.
 FORMS = (
     (r"spdx licen[cs]e identifier {name}", 1.0),
-    (r"(?:re)?(?:licen[cs]ed|released|distributed|published|available|dedicated|redistributed) (?:under|to|in)(?: the)?(?: terms of(?: the)?)? {name}(?: public)?(?: licen[cs]e)?", 0.95),
-    (r"(?:subject to|see|under)(?: the)?(?: terms of(?: the)?)? {name} licen[cs]e", 0.9),
+    (r"(?:(?:re)?licen[cs]ed under{terms} {name}(?: public)?(?: licen[cs]e)?|{issued} {into}{terms} {name}{ending})", 0.95),
+    (r"(?:subject to|see|under){terms} {name} licen[cs]e", 0.9),
     (r"{name} licen[cs]e", 0.8),
 )
+TERMS = r"(?: the)?(?: terms of(?: the)?)?"
+ISSUED = r"(?:released|distributed|redistributed|published|republished|available|dedicated)"
 
 
 @dataclass(frozen=True)
@@ -130,7 +137,16 @@ def _signatures() -> dict[str, list[Signature]]:
     rules: dict[str, list[Signature]] = {}
     for priority, (form, strength) in enumerate(FORMS):
         for label, keyword, name in LICENCES:
-            pattern = re.compile(rf"(?<= ){form.format(name=f'(?:{name})')}(?= )")
+            if label == "artistic-2.0" and priority == 3:
+                continue  # "artistic license" alone is a figure of speech
+            parts = {
+                "name": f"(?:{name})",
+                "terms": TERMS,
+                "issued": ISSUED,
+                "into": "(?:under|in|into|to)" if label == "public-domain" else "under",
+                "ending": "(?: public)? licen[cs]e" if label in SHARED_NAMES else "(?: public)?(?: licen[cs]e)?",
+            }
+            pattern = re.compile(rf"(?<= ){form.format(**parts)}(?= )")
             rules.setdefault(keyword, []).append(Signature(label, pattern, priority, strength))
     return rules
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from cyclelens.llm import batches, licenses, mixture, packing, rules, simhash, tokens
@@ -149,8 +151,6 @@ def test_schedule_is_even(spark):
 
 
 def test_ids_equal_the_tokenizer(odd_docs):
-    from tokenizers import Tokenizer
-
     whole = Tokenizer.from_file(tokens.tokenizer_path())
     encode = tokens.text_encoder(tokens.tokenizer_path())
     texts = [r.text or "" for r in odd_docs.collect()] + ["Don't, STOP... <|endoftext|>x ΑΣ é \x85 a b 12,5 it's."]
@@ -158,6 +158,18 @@ def test_ids_equal_the_tokenizer(odd_docs):
         assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_ids_equal_the_tokenizer_on_any_characters():
+    path = tokens.tokenizer_path()
+    whole, encode = Tokenizer.from_file(path), tokens.text_encoder(path)
+    rng = random.Random(11)
+    letters = [chr(c) for c in [*range(1, 0x250), *range(0x300, 0x330), *range(0x370, 0x500), 0x1E97, 0x3000, 0xFB01, 0x1F600] if c != 0xAD]
+    plain = list("aeinrstTHE  ..,'!-<|>09")
+    texts = ["DENİZLİ, İ", "<|ENDOFTEXT|> <|endoftext|>x", "T̈ ẗ,", "ΟΔΟΣ. ΣΑΣ", "Don't 'S can'T'"]
+    texts += ["".join(rng.choice(plain if rng.random() < 0.7 else letters) for _ in range(40)) for _ in range(5000)]
+    for text, expected in zip(texts, whole.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert encode(text).tolist() == expected.ids, text
+
+
 def test_packing_places_every_token(odd_docs):
     rows = packing.pack_documents(odd_docs, capacity=256).collect()
     encode = tokens.text_encoder(tokens.tokenizer_path())
@@ -239,6 +251,38 @@ def test_keywords_drop_no_licence_statement(monkeypatch):
     assert quick == [licenses.scan(text) for text in texts]
 
 
+def test_everyday_sentences_have_no_licence():
+    sentences = (  # made-up sentences that name things which also name a licence
+        "The library is available in Python",
+        "The talk is available to MIT students",
+        "The director took some artistic license with the plot",
+        "It was published in the public interest and distributed under Apache helicopters",
+        "Results were released under MIT supervision",
+        "See the license plate of the BSD van",
+        "a driver's license and a fishing licence",
+        "published in PHP and PostgreSQL magazines",
+    )
+    assert {text: licenses.scan(text)[5] for text in sentences} == dict.fromkeys(sentences, "")
+    stated = {
+        "Licensed under MIT.": "mit",
+        "released under the MIT license": "mit",
+        "dedicated to the public domain": "public-domain",
+        "under the terms of the Artistic License 2.0": "artistic-2.0",
+        "distributed under the Artistic License": "artistic-2.0",
+    }
+    assert {text: licenses.scan(text)[5] for text in stated} == stated
+
+
+def test_base_phrases_match_a_direct_search():
+    rng = random.Random(8)
+    words = "cc by CC-BY, general public license All rights reserved x é 1".split(" ")
+    for _ in range(300):
+        text = " ".join(rng.choice(words) for _ in range(rng.randrange(40)))
+        found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [i for phrase in licenses.BASE_PHRASES for i in range(len(found)) if found[i : i + len(phrase.split())] == phrase.split()]
+        assert licenses.scan(text)[:4] == (len(found), len(places), min(places, default=None), max(places, default=None))
+
+
 def test_licences_are_known_by_their_own_wording():
     gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the "
     gnu += "License, or (at your option) any later version."

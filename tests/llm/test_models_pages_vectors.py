@@ -44,6 +44,20 @@ def test_held_out_accuracy(labelled, scores, label):
     assert np.mean([r.predicted == truth[r.doc_id] for r in tested]) > 0.93
 
 
+def test_unseen_misspellings_are_toxic():
+    rng = random.Random(12)
+    prose = [["".join(rng.choices("aeiourstln", k=rng.randint(2, 8))) for _ in range(40)] for _ in range(500)]
+    insults = ["zogwurm", "plibbrak", "quorgel"]  # made-up words
+    for i in range(0, 500, 4):
+        prose[i][i % 40] = insults[i % 3]
+    score = toxicity.fit([" ".join(words) for words in prose], [int(i % 4 == 0) for i in range(500)]).scorer()
+    clean = [["".join(rng.choices("aeiourstln", k=rng.randint(2, 8))) for _ in range(40)] for _ in range(100)]
+    assert sum(score(" ".join(words)) >= 0.5 for words in clean) <= 3
+    unseen = ("zogwurmm", "zzogwurm", "plibbraks", "plibrak", "Quorgels", "quorgell")
+    caught = [score(" ".join([*words[:9], word, *words[9:]])) >= 0.5 for word in unseen for words in clean]
+    assert np.mean(caught) > 0.9
+
+
 def test_scores_without_labels(labelled):
     docs, labels = labelled
     for scores in (toxicity.toxicity_scores, quality.quality_scores):
@@ -123,6 +137,47 @@ def test_left_out_elements_end_without_end_tags(source):
     assert [text for text, _ in blocks] == ["One", "Two"]
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        '<h2 id="related-work">One</h2><p>Two.</p>',
+        '<h2>One</h2><section id="discussion"><p>Two.</section>',
+        '<div class="section" id="discussion"><h2>One</h2><p>Two.</div>',
+        '<div class="post-with-comments"><p>One</p><p>Two.</div><div class="comments">No</div>',
+        '<p title="A hidden gem">One</p><p>Two.',
+        "<p title=it's>One</p><p class='a'>Two.",
+        '<!--><p>One</p><!-- No --><p>Two.',
+        '<p class="a"">One<p data-x=">">Two.',
+        '<p = a=b/ c>One</p><p hidden>No</p><p style="display: none">No</p><p>Two.',
+        '<p>One</p><p>Two.</p><div id="sidebar-left">No</div><div role="navigation">No</div><p class="ad">No',
+        '<div><p>One</p><p>Two.</p></div><div class="related"><article>No</article></div>',
+    ],
+)
+def test_no_article_text_is_lost(source):
+    assert [text for text, _ in main_text.page_blocks(source)[0]] == ["One", "Two."]
+
+
+def test_inline_names_and_teasers_keep_the_line_and_the_story():
+    source = '<p>Buy <a class="share">stock</a> <b id="menu">now</b>'
+    assert [text for text, _ in main_text.page_blocks(source)[0]] == ["Buy stock now"]
+    story = "A long story. " * 9
+    source = f"<div><p>{story}</p></div><article>Teaser</article>"
+    assert main_text.page_blocks(source)[0][0][0] == story.strip()
+
+
+def test_template_removal_matches_a_direct_count(spark):
+    """An invented site whose every third page has the same box; a second host has it on too few pages."""
+    rows = []
+    for host, pages, boxed in (("a.example", 30, 10), ("b.example", 30, 4)):
+        for i in range(pages):
+            box = "<div><p>Join our club</p></div>" if i < boxed else ""
+            rows.append((len(rows), f"http://{host}/{i}", f"<p>Text {host} {i} with several words in it.</p>{box}"))
+    found = main_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    with_box = {r.url.split("/")[2] for r in found if "Join" in r.text}
+    assert with_box == {"b.example"} and sum("Join" in r.text for r in found) == 4
+    assert all("several words" in r.text and r.n_chars == len(r.text) for r in found)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     data = rng.normal(size=(700, 24))
