@@ -7,7 +7,10 @@ run can go on from its last finished stage and no plan spans two stages.
 
 from __future__ import annotations
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclelens.llm import mixture, packing, quality, simhash, toxicity
 from cyclelens.sources.storage import new_run_dir
@@ -17,16 +20,22 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
 
 
+def _chosen(docs: DataFrame, classifier: ModuleType, model: object, predicted: int) -> DataFrame:
+    """The rows of ``docs`` with this prediction, every column as it came; all rows if the model learnt nothing."""
+    if not model.informed:
+        return docs
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return classifier.score_documents(rows, model).where(F.col("predicted") == predicted).select("doc.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity model does not reject."""
-    model = toxicity.train(docs, _labels(spark, sf_dir))
-    return toxicity.score_documents(docs, model).where("predicted = 0").select(*docs.columns)
+    """The documents that the toxicity model does not reject; all of them if no labels tell the classes apart."""
+    return _chosen(docs, toxicity, toxicity.train(docs, _labels(spark, sf_dir)), predicted=0)
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality model accepts."""
-    model = quality.train(docs, _labels(spark, sf_dir))
-    return quality.score_documents(docs, model).where("predicted = 1").select(*docs.columns)
+    """The documents that the quality model accepts; all of them if no labels tell the classes apart."""
+    return _chosen(docs, quality, quality.train(docs, _labels(spark, sf_dir)), predicted=1)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
