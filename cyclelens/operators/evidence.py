@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclelens.operators.summaries import win_rate
+from cyclelens.sources.storage import shared_dir
 
 RECORD_CYCLES = 10
 LEAST_RECORD = 3
@@ -119,6 +120,9 @@ def seasonal_significance(cycles: DataFrame) -> DataFrame:
     tests = months.withColumn("t_stat", F.col("avg_return_pct") / (F.col("deviation") / F.sqrt(n))).withColumn(
         "p_value", F.when(F.col("t_stat").isNotNull(), student_t_p_value(F.col("t_stat"), n - 1))
     )
+    # Kept, as the join below needs both sides to have the very same numbers.
+    shared_dir(cycles.sparkSession)
+    tests = tests.checkpoint()
     return tests.join(false_discovery_rates(tests), "p_value", "left").select(
         "ticker", "cycle_month", "observations", "avg_return_pct", "t_stat", "p_value", "q_value"
     )

@@ -22,7 +22,7 @@ from cyclelens.operators import cycles as cyc
 from cyclelens.operators import expiry, summaries
 from cyclelens.plans.history import load_closes
 from cyclelens.sources import closes as cls
-from cyclelens.sources.storage import new_run_dir, write_table
+from cyclelens.sources.storage import new_run_dir, stored, write_table
 from cyclelens.sources.tables import read_table
 
 WINDOW_KEYS = ("ticker", "start_year", "end_year")
@@ -234,9 +234,13 @@ def _study(spark: SparkSession, root: str, materialize: bool = False) -> BatchSt
 
 
 def run_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Each study run validated: distinct tickers, validity and reason; invalid runs are written to ``quarantine``."""
-    checked = validate_runs(read_table(spark, root, "study_runs"))
-    write_table(checked.where("NOT valid"), f"{out_dir or new_run_dir(spark, 'study-runs')}/quarantine")
+    """Each study run validated: distinct tickers, validity and reason; invalid runs are written to ``quarantine``.
+
+    All checked runs are kept beside it, so every ticker list is parsed once.
+    """
+    target = out_dir or new_run_dir(spark, "study-runs")
+    checked = stored(spark, f"{target}/checked", validate_runs(read_table(spark, root, "study_runs")))
+    write_table(checked.where("NOT valid"), f"{target}/quarantine")
     return checked
 
 
