@@ -3,8 +3,10 @@
 Every vector is turned by a fixed random rotation and kept as one sign bit per
 direction, with its length and the inner product between the vector and its own
 code. These two scalars turn the packed bits into an unbiased estimate of any
-inner product and a bound on its error. In each block of vectors, those whose
-upper bound reaches the block's k-th best lower bound are reranked exactly.
+inner product and a bound on its error. A query is rounded to four bits per
+direction, so an estimate is a few bitwise ANDs and bit counts over 64
+directions at a time. In each block of vectors, those whose upper bound reaches
+the block's k-th best lower bound are reranked exactly.
 
 Queries and vectors meet block by block, so a task's memory is bounded and
 every vector is considered for every query.
@@ -21,16 +23,16 @@ from pyspark.sql import functions as F
 
 VECTOR_BLOCK = 16_384
 QUERY_BLOCK = 4_096
-BITS_PER_DIMENSION = 2
+BITS_PER_DIMENSION = 8
+QUERY_BITS = 4
 ERROR_WIDTH = 3.0  # standard errors; about one estimate in a thousand lies further off
-_STEP = 256  # queries estimated at once
 RESULT = "query_id long, vec_id long, score double, asks long"  # asks tells queries with the same id apart
 
 
 @lru_cache(maxsize=4)
 def rotation(dimensions: int) -> np.ndarray:
     """The first ``dimensions`` rows of a random orthogonal matrix, one column for each code bit."""
-    bits = -(-dimensions * BITS_PER_DIMENSION // 8) * 8
+    bits = -(-dimensions * BITS_PER_DIMENSION // 64) * 64
     square = np.random.default_rng(dimensions).normal(size=(bits, bits))
     return np.linalg.qr(square)[0][:dimensions].astype(np.float32)
 
@@ -48,28 +50,46 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+class Codes:
+    """Packed sign bits of many vectors, and what turns them into inner products."""
+
+    def __init__(self, codes: np.ndarray, length: np.ndarray, fit: np.ndarray) -> None:
+        self.words = np.ascontiguousarray(np.ascontiguousarray(codes).view(np.uint64).T)  # 64 directions a row
+        self.bits = 64 * len(self.words)
+        self.ones = np.bitwise_count(self.words).sum(axis=0, dtype=np.int32)
+        self.scale = length / fit / np.sqrt(self.bits)
+        self.spread = length * np.sqrt(np.maximum(1 - fit**2, 0)) / fit / np.sqrt(self.bits - 1) * ERROR_WIDTH
+
+    def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(estimated inner product with the query, how far it may be off) for every vector."""
+        turned = query.astype(np.float32) @ rotation(len(query))
+        low = float(turned.min())
+        step = max((float(turned.max()) - low) / (2**QUERY_BITS - 1), np.finfo(np.float32).tiny)
+        levels = np.rint((turned - low) / step).astype(np.uint8)
+        shared = np.zeros(self.words.shape[1], np.int32)
+        for bit in range(QUERY_BITS):
+            plane = np.packbits(levels >> bit & 1).view(np.uint64)
+            for word, wanted in zip(self.words, plane, strict=True):
+                shared += np.bitwise_count(word & wanted).astype(np.int32) << bit
+        signed = 2 * (low * self.ones + step * shared) - float(turned.sum())
+        rounding = step / np.sqrt(12) * np.sqrt(self.bits) * self.scale * ERROR_WIDTH
+        return signed * self.scale, self.spread * np.linalg.norm(query) + rounding
+
+
 def search_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray, length: np.ndarray, fit: np.ndarray, k: int
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, codes: Codes, k: int
 ) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """(query ids, vector ids, exact scores) of each query's ``k`` best in one block, itself excluded."""
-    signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-    bits = signs.shape[1]
-    scale = (length / fit / np.sqrt(bits)).astype(np.float32)
-    spread = (length * np.sqrt(np.maximum(1 - fit**2, 0)) / fit / np.sqrt(bits - 1) * ERROR_WIDTH).astype(np.float32)
     found = []
-    for start in range(0, len(queries), _STEP):
-        part = queries[start : start + _STEP]
-        estimates = (part.astype(np.float32) @ rotation(part.shape[1])) @ signs.T * scale
-        for row, estimate in enumerate(estimates):
-            query = part[row]
-            error = spread * np.float32(np.linalg.norm(query))
-            own = ids == query_ids[start + row]
-            lower = np.where(own, -np.inf, estimate - error)
-            least = np.partition(lower, len(lower) - k)[len(lower) - k] if len(lower) > k else -np.inf
-            near = np.flatnonzero((estimate + error >= least) & ~own)
-            exact = np.einsum("ij,j->i", vectors[near], query)
-            best = np.lexsort((ids[near], -exact))[:k]
-            found.append((np.full(len(best), query_ids[start + row]), ids[near][best], exact[best]))
+    for query_id, query in zip(query_ids, queries, strict=True):
+        estimate, error = codes.estimate(query)
+        own = ids == query_id
+        lower = np.where(own, -np.inf, estimate - error)
+        least = np.partition(lower, len(lower) - k)[len(lower) - k] if len(lower) > k else -np.inf
+        near = np.flatnonzero((estimate + error >= least) & ~own)
+        exact = np.einsum("ij,j->i", vectors[near], query)
+        best = np.lexsort((ids[near], -exact))[:k]
+        found.append((np.full(len(best), query_id), ids[near][best], exact[best]))
     return found
 
 
@@ -126,7 +146,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
             codes = np.frombuffer(b"".join(block["code"].to_pylist()), np.uint8).reshape(len(block), -1)
             found = search_block(
                 asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), block["vec_id"].to_numpy(), _matrix(block["embedding"]),
-                codes, block["length"].to_numpy(), block["fit"].to_numpy(), k,
+                Codes(codes, block["length"].to_numpy(), block["fit"].to_numpy()), k,
             )
         parts = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
         parts.append(np.repeat(asked["asks"].to_numpy(), [len(ids) for ids, _, _ in found]) if found else [])

@@ -199,6 +199,19 @@ def test_nearest_vectors(spark):
     assert vectors.nearest(df.limit(0), df.limit(0)).count() == 0
 
 
+def test_estimates_from_packed_bits_stay_within_their_bounds():
+    rng = np.random.default_rng(3)
+    many, asked = rng.normal(size=(3000, 64)), rng.normal(size=(40, 64))
+    codes = vectors.Codes(*vectors.encode(many))
+    inside, compared = [], []
+    for query in asked:
+        estimate, error = codes.estimate(query)
+        inside.append(np.mean(np.abs(estimate - many @ query) <= error))
+        compared.append(np.mean(estimate + error >= np.sort(estimate - error)[-20]))
+    assert np.mean(inside) > 0.99
+    assert np.mean(compared) < 0.5  # the others are ruled out without reading their vectors
+
+
 def test_vectors_that_share_an_id_all_take_part(spark):
     rows = [(1, [1.0, 0.0]), (2, [3.0, 0.0]), (2, [0.0, 5.0]), (2, [0.0, 5.0]), (3, [2.0, 1.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
