@@ -341,13 +341,13 @@ def main_texts(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFr
     article text, or with null html, has an empty text. Pages whose url has no
     host count as one host. Repeated rows count as one page and stay repeated.
     """
-    # Kept, as it is read three times and parsing is most of the work.
-    parsed = stored(pages.sparkSession, f"{new_run_dir(pages.sparkSession, 'pages')}/parsed", _parsed(pages))
+    spark, parsed = pages.sparkSession, _parsed(pages)
+    # What may be template is kept without the texts, which are as large as the pages and parsed again below.
+    parts = parsed.select("host", "page", "shown", F.array_distinct(F.flatten("inside")).alias("subtrees"))
+    parts = stored(spark, f"{new_run_dir(spark, 'pages')}/containers", parts)
     salt = F.pmod(F.col("page"), F.lit(SALTS))
-    subtrees = parsed.where(F.size(F.flatten("inside")) > 0).select(
-        "host", "page", F.explode(F.array_distinct(F.flatten("inside"))).alias("subtree")
-    ).distinct()
-    template = _template(parsed, template_pages).select("host", "subtree", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    subtrees = parts.select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
+    template = _template(parts, template_pages).select("host", "subtree", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     # A large site's template is on all its pages: the salt spreads those rows over several tasks.
     removed = subtrees.withColumn("salt", salt).join(template.withColumn("salt", F.col("salt").cast("long")), ["host", "subtree", "salt"])
     removed = removed.groupBy("page").agg(F.collect_set("subtree").alias("removed"))
