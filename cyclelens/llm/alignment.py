@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclelens.llm.tokens import byte_letters
 from cyclelens.sources.storage import new_run_dir, stored
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -42,13 +43,6 @@ ALIGNED = (
 _LINK = pa.struct([("pair", pa.int64()), ("times", pa.int64())])
 
 
-def _byte_letters() -> dict[int, str]:
-    """The visible character that stands for each byte in the byte-level vocabulary."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = iter(range(256, 512))
-    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
-
-
 class ByteTokens:
     """A byte-level tokenizer read from its JSON file; it never takes a text's own words for special tokens."""
 
@@ -58,7 +52,7 @@ class ByteTokens:
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         special = {token["content"] for token in described["added_tokens"]}
-        byte_of = {letter: byte for byte, letter in _byte_letters().items()}
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
         vocabulary = described["model"]["vocab"]
         self.pieces = [b""] * (max(vocabulary.values()) + 1)
         for word, number in vocabulary.items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from array import array
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 _REMEMBERED = 1_000_000  # words whose ids a worker keeps between texts
-_PUNCTUATION = string.punctuation.encode()
+# A word of Western European letters, each with one small form, and ASCII punctuation behind it.
+_PLAIN = re.compile(rf"([A-Za-zÀ-ÖØ-öø-ÿ]+)([{re.escape(string.punctuation)}]*)")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -25,31 +27,40 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def byte_letters() -> dict[int, str]:
+    """The visible character that stands for each byte in a byte-level vocabulary."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
+
+
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its token ids (unsigned 32-bit), special tokens not added.
 
     The tokenizer drops white space and never joins across it, so ids are
-    remembered by word. Plain English words, with or without punctuation behind
-    them, go straight to the vocabulary's merges in lower case; any other one
-    goes through the whole tokenizer as it stands in the text.
+    remembered by word. Words of Western European letters, with or without
+    punctuation behind them, go straight to the vocabulary's merges in lower
+    case; any other one goes through the whole tokenizer as it stands.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    merges = tokenizer.model.tokenize
+    merges, shown = tokenizer.model.tokenize, byte_letters()
     known: dict[bytes, bytes] = {}
 
     def ids_of(word: bytes) -> bytes:
-        core = word.rstrip(_PUNCTUATION)
-        if not core.isalpha():  # for bytes, only a-z and A-Z are letters
-            return array("I", tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(core) < len(word):
-            return remembered(core) + remembered(word[len(core) :])
-        small = word.lower()
-        if small != word:
-            return remembered(small)
-        return array("I", [token.id for token in merges(word.decode())]).tobytes()
+        text = word.decode()
+        plain = _PLAIN.fullmatch(text)
+        if not plain:
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        letters, marks = plain.groups()
+        if marks:
+            return remembered(letters.encode()) + remembered(marks.encode())
+        small = text.lower()
+        if small != text:
+            return remembered(small.encode())
+        return array("I", [token.id for token in merges(text.encode().decode("latin-1").translate(shown))]).tobytes()
 
     def remembered(word: bytes) -> bytes:
         found = known.get(word)
