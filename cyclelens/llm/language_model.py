@@ -32,11 +32,12 @@ from xxhash import xxh64_intdigest
 from cyclelens.sources.storage import new_run_dir, stored
 
 ORDER = 2
-SHARD_BYTES = 32 << 20  # text whose word sequences are merged by one task
-START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)  # stand for the borders of a text
+SHARD_BYTES = 8 << 20  # text whose word sequences are merged by one task
+WORD_BYTES = 6  # of a word's hash, which one word in 300,000 shares with any of a billion others
+START, END = np.uint64(0xF42D4C957F2D), np.uint64(0x7B7EF767814F)  # stand for the borders of a text
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SLICE = 6 << 20  # bytes of text handled at once
-BLOCK = "shard int, words array<long>, counts array<long>"
+_SLICE = 4 << 20  # bytes of text handled at once
+BLOCK = "shard int, words binary, counts array<long>"
 CONTEXTS, SHORTER, TOTALS = 0, 1, 2  # what a merged shard hands on
 
 
@@ -56,18 +57,19 @@ def _write(uri: str, array: np.ndarray) -> None:
     store.move(draft, path)
 
 
-def _read(uri: str, kind: type) -> np.ndarray:
-    """The numbers of a file: mapped into memory where the folder is mounted, read whole elsewhere."""
+def _read(uri: str) -> pa.Buffer:
+    """A file's bytes: mapped into memory where the folder is mounted, read whole elsewhere."""
     store, path = _location(uri)
     opened = pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path)
-    return np.frombuffer(opened.read_buffer() if hasattr(opened, "read_buffer") else opened.read(), kind)
+    return opened.read_buffer()
 
 
 def _key(words: np.ndarray) -> np.ndarray:
     """One number for each row of word hashes."""
     key = np.zeros(len(words), np.uint64)
     for word in words.T:
-        key = key * _MIX + word
+        key = (key + word) * _MIX
+        key ^= key >> np.uint64(32)
     return key
 
 
@@ -88,16 +90,24 @@ def _blocks(words: np.ndarray, counts: np.ndarray, bits: int) -> dict[str, pa.Ar
     found, starts = np.unique(shards, return_index=True)
     borders = np.append(starts, len(keys))
 
-    def lists(matrix: np.ndarray) -> pa.Array:
-        offsets = pa.array((borders * matrix.shape[1]).astype(np.int32))
-        return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel().view(np.int64)))
+    packed = np.ascontiguousarray(words).view(np.uint8).reshape(len(words), -1, 8)[..., :WORD_BYTES]
+    texts = [packed[start:end].tobytes() for start, end in zip(borders[:-1], borders[1:])]
+    offsets = pa.array((borders * counts.shape[1]).astype(np.int32))
+    numbers = pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64).ravel()))
+    return {"shard": pa.array(found), "words": pa.array(texts, pa.binary()), "counts": numbers}
 
-    return {"shard": pa.array(found), "words": lists(words), "counts": lists(counts.astype(np.int64))}
 
+def _rows(group: pa.Table, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes, ``length`` a row, and the counts, ``width`` a row, of a shard's blocks."""
+    counts = pc.list_flatten(group["counts"]).to_numpy().reshape(-1, width)
+    words = np.zeros((len(counts), length, 8), np.uint8)
+    packed = np.frombuffer(b"".join(group["words"].to_pylist()), np.uint8)
+    words[..., :WORD_BYTES] = packed.reshape(len(counts), length, WORD_BYTES)
+    return words.view(np.uint64).reshape(len(counts), length), counts
 
-def _matrix(column: pa.ChunkedArray, width: int, kind: type, rows: int = -1) -> np.ndarray:
-    values = pc.list_flatten(column).to_numpy().view(kind)
-    return values.reshape(rows if not width else -1, width)
+
+def word_hash(word: str) -> int:
+    return xxh64_intdigest(word) & ((1 << 8 * WORD_BYTES) - 1)
 
 
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +119,7 @@ def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, parents = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
     real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
     coded = words.dictionary_encode()
-    hashes = np.fromiter((xxh64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    hashes = np.fromiter(map(word_hash, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
     per_text = np.bincount(parents[real], minlength=len(texts)) + 1
     ends = np.cumsum(per_text)
     found = np.full(int(per_text.sum()), END)
@@ -143,16 +153,18 @@ def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 @dataclass
 class Table:
-    """Sorted keys with their numbers, in one pair of files for each shard."""
+    """Sorted keys with ``width`` counts each, in one pair of files for each shard.
+
+    A shard's counts have as many bytes as its largest one needs.
+    """
 
     folder: str
     bits: int
     width: int
-    kind: str
     shards: list[int] = field(default_factory=list)
 
     def write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
-        _write(f"{self.folder}/{shard}.values", values.astype(self.kind))
+        _write(f"{self.folder}/{shard}.values", values.astype(np.min_scalar_type(values.max())))
         _write(f"{self.folder}/{shard}.keys", keys)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -163,7 +175,7 @@ class Table:
         for shard in self.shards:
             first, last = np.searchsorted(shards, [shard, shard + 1])
             if first < last:
-                known, values = _arrays(self.folder, shard, self.kind, self.width)
+                known, values = _arrays(self.folder, shard, self.width)
                 at = np.minimum(np.searchsorted(known, wanted[first:last]), len(known) - 1)
                 hit = known[at] == wanted[first:last]
                 found[first:last][hit] = values[at[hit]]
@@ -171,8 +183,9 @@ class Table:
 
 
 @lru_cache(maxsize=None)
-def _arrays(folder: str, shard: int, kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return _read(f"{folder}/{shard}.keys", np.uint64), _read(f"{folder}/{shard}.values", np.dtype(kind)).reshape(-1, width)
+def _arrays(folder: str, shard: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = np.frombuffer(_read(f"{folder}/{shard}.keys"), np.uint64), _read(f"{folder}/{shard}.values")
+    return keys, np.frombuffer(values, f"u{len(values) // (len(keys) * width)}").reshape(-1, width)
 
 
 def discounts(times: list[int]) -> np.ndarray:
@@ -227,8 +240,7 @@ def _merge_grams(blocks: DataFrame, length: int, table: Table) -> DataFrame:
     """Write the sequences' table shard by shard; the result has the blocks for shorter ones, by ``kind``."""
 
     def merge(group: pa.Table) -> pa.Table:
-        words, counts = _matrix(group["words"], length, np.uint64), _matrix(group["counts"], 2, np.int64)
-        keys, words, counts = _merged(words, counts)
+        keys, words, counts = _merged(*_rows(group, length, 2))
         shard = group["shard"][0].as_py()
         table.write(shard, keys, counts[:, : table.width])
         n = counts[:, 0]
@@ -251,8 +263,7 @@ def _merge_contexts(blocks: DataFrame, length: int, table: Table) -> list[int]:
     """Write the table of contexts of ``length`` words and return its shards."""
 
     def merge(group: pa.Table) -> pa.Table:
-        counts = _matrix(group["counts"], table.width, np.int64)
-        keys, _, counts = _merged(_matrix(group["words"], length, np.uint64, len(counts)), counts)
+        keys, _, counts = _merged(*_rows(group, length, table.width))
         table.write(group["shard"][0].as_py(), keys, counts)
         return group.select(["shard"]).slice(0, 1)
 
@@ -270,9 +281,8 @@ def train(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     model = LanguageModel([], [], [], 0, 0)
     blocks = _count(docs, order, bits)
     for length in range(order, 0, -1):
-        shortest = length == 1
-        grams = Table(f"{out}/{length}-grams", bits, 1 + shortest, "f8" if shortest else "f4")
-        contexts = Table(f"{out}/{length}-contexts", bits, 4, "f8" if shortest else "f4")
+        grams = Table(f"{out}/{length}-grams", bits, 2 if length == 1 else 1)
+        contexts = Table(f"{out}/{length}-contexts", bits, 4)
         lower = stored(spark, f"{out}/{length}-parts", _merge_grams(blocks, length, grams))
         totals = [row.counts for row in lower.where(F.col("kind") == TOTALS).select("counts").collect()]
         *times, model.vocabulary, model.tokens = (sum(t[i] for t in totals) for i in range(6))
