@@ -50,6 +50,8 @@ def text_encoder(path: str) -> Callable[[str | None], np.ndarray]:
     known: dict[bytes, bytes] = {}
 
     def ids_of(word: bytes) -> bytes:
+        if word.islower() and word.isalpha():  # only a-z
+            return array("I", [token.id for token in merges(word.decode())]).tobytes()
         text = word.decode()
         plain = _PLAIN.fullmatch(text)
         if not plain:
