@@ -88,7 +88,7 @@ def test_words_of_texts():
     texts = ["", " A  b\x0b", "x\x1cy　z", "\n"]
     words, starts = lm.text_words(pa.array(texts))
     assert starts.tolist() == [0, 1, 4, 6] and len(words) == 7
-    assert words[2] == lm.xxh64_intdigest("b") and words[3] == lm.END
+    assert words[2] == lm.word_hash("b") and words[3] == lm.END
 
 
 def test_held_out_documents_do_not_train(spark):
