@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclelens.operators import cycles as cyc
-from cyclelens.operators import drawdowns, forecast, market, price_errors, vendors
+from cyclelens.operators import drawdowns, forecast, market, peers, price_errors, stretches, vendors
 from cyclelens.operators import similar_years as years
 from cyclelens.operators.risk import daily_returns
 from cyclelens.operators.total_return import dividend_adjusted_closes
-from cyclelens.plans.history import history_cycles, load_closes
+from cyclelens.plans.history import completed_summary, history_cycles, load_closes
 from cyclelens.sources.fallback import normalize_fallback
 from cyclelens.sources.fetch_log import ingest_bars
 from cyclelens.sources.storage import new_run_dir, stored
@@ -57,6 +57,21 @@ def seasonal_forecast(spark: SparkSession, root: str, year: int = 2026) -> DataF
     return forecast.seasonal_forecast(cyc.completed_cycles(history_cycles(load_closes(spark, root))), year)
 
 
+def seasonal_peers(spark: SparkSession, root: str) -> DataFrame:
+    """For each ticker, the ten tickers whose calendar months rise and fall most alike."""
+    return peers.seasonal_peers(peers.month_profiles(completed_summary(spark, root)))
+
+
+def median_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How sure each month's median return is, given the length and spread of its record."""
+    return stretches.median_intervals(cyc.completed_cycles(history_cycles(load_closes(spark, root))))
+
+
+def seasonal_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of years in which a month's mean return held, to tell faded seasonality from current."""
+    return stretches.seasonal_stretches(cyc.completed_cycles(history_cycles(load_closes(spark, root))))
+
+
 def vendor_agreement(spark: SparkSession, root: str) -> DataFrame:
     """How far the two vendors agree on each ticker that both cover."""
     return vendors.vendor_agreement(
