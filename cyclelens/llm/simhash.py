@@ -69,17 +69,31 @@ def fingerprint_hex(value: Column) -> Column:
 
 def _variants(fingerprints: DataFrame) -> DataFrame:
     """Each fingerprint under its 64 one-wildcard segment variants: position, then the masked segment."""
-    positions = fingerprints.select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("position"))
+    # Fingerprints are small but grow 64-fold here: an explicit count keeps them from being joined into a few tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    positions = fingerprints.repartition(tasks).select("fp", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("position"))
     segment = "(CASE WHEN position < 32 THEN fp & 4294967295L ELSE shiftrightunsigned(fp, 32) END)"
     masked = f"({segment} & ~shiftleft(1L, position % 32))"
     return positions.select("fp", F.expr(f"shiftleft(CAST(position AS BIGINT), 32) | {masked}").alias("variant"))
 
 
+def _shared_variants(fingerprints: DataFrame) -> DataFrame:
+    """The variants that at least two fingerprints have, with their number of members.
+
+    Size estimates do not count the variants' growth, so without the hint Spark
+    would take them for small and collect them on the driver for a broadcast.
+    """
+    variants = _variants(fingerprints)
+    # Counted in part before the shuffle and joined back, so no task has to hold a crowded variant whole.
+    members = variants.groupBy("variant").agg(F.count("*").alias("members")).where("members > 1")
+    return variants.join(members.hint("merge"), "variant")
+
+
 def _pairs_by_variant(shared: DataFrame, max_bits: int) -> DataFrame:
     left = shared.select("variant", F.col("fp").alias("node"))
     right = shared.select("variant", F.col("fp").alias("other"))
     close = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_bits
-    return left.join(right, (left.variant == right.variant) & (F.col("node") < F.col("other")) & close).select("node", "other")
+    return left.join(right.hint("merge"), (left.variant == right.variant) & (F.col("node") < F.col("other")) & close).select("node", "other")
 
 
 def _pairs_by_neighbour(fingerprints: DataFrame, max_bits: int) -> DataFrame:
@@ -91,7 +105,7 @@ def _pairs_by_neighbour(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         "fp", F.expr("CASE WHEN bit < 0 THEN fp ELSE fp ^ shiftleft(1L, bit) END").alias("value")
     )
     if max_bits == 1:  # only values that are fingerprints themselves connect
-        near = near.join(fingerprints.select(F.col("fp").alias("value")), "value", "left_semi")
+        near = near.join(fingerprints.select(F.col("fp").alias("value")).hint("merge"), "value", "left_semi")
         return near.select(F.col("fp").alias("node"), F.col("value").alias("other"))
     first = F.min("fp").over(Window.partitionBy("value"))
     return near.select(F.col("fp").alias("node"), first.alias("other")).where("node != other").distinct()
@@ -107,10 +121,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 0 to {MAX_BITS}")
     shared_dir(fingerprints.sparkSession)
-    variants = _variants(fingerprints)
-    # Counted in part before the shuffle and joined back, so no task has to hold a crowded variant whole.
-    members = variants.groupBy("variant").agg(F.count("*").alias("members")).where("members > 1")
-    shared = variants.join(members, "variant").checkpoint()
+    shared = _shared_variants(fingerprints).checkpoint()
     few = _pairs_by_variant(shared.where(F.col("members") <= JOINED_MEMBERS), max_bits)
     crowded = shared.where(F.col("members") > JOINED_MEMBERS).select("fp").distinct()
     return few.unionByName(_pairs_by_neighbour(crowded, max_bits))
@@ -129,11 +140,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX
     prints = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fp")).checkpoint()
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     linked = connected_components(fingerprint_links(classes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    named = classes.join(linked, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    named = classes.join(linked.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(smallest, "component").select("fp", "component_id"), "fp").select(
-        "doc_id", "fp", "component_id"
-    )
+    ids = named.join(smallest.hint("merge"), "component").select("fp", "component_id")
+    return prints.join(ids.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -70,6 +71,14 @@ def test_crowded_variants_are_linked_exactly(spark):
     assert {p: found.get(p, p) for p in prints} == expected
 
 
+def test_shared_variants_are_not_collected_on_the_driver(spark, capsys):
+    shared = simhash._shared_variants(spark.range(1000).select(F.xxhash64("id").alias("fp")).distinct())
+    shared.collect()  # adaptive execution settles the joins while it runs
+    shared.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(odd_docs):
     kept = simhash.first_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
