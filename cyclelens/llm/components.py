@@ -1,8 +1,9 @@
 """Connected components of an undirected graph by alternating star contractions.
 
 Every step groups edges by node, keeps only the smallest neighbour and joins
-it back, so the largest in-memory state is one row per node; a node with very
-many edges is an ordinary skewed join key that adaptive execution splits.
+it back by a sort-merge join, so no task and not the driver has to hold the
+nodes; a node with very many edges is an ordinary skewed join key that adaptive
+execution splits.
 Each round is checkpointed to the shared folder, so lost executors cost at
 most one round.
 """
@@ -18,7 +19,7 @@ from cyclelens.sources.storage import shared_dir
 def _towards_smallest(edges: DataFrame) -> DataFrame:
     """Each edge (node, other) with the smallest node among ``node`` and all its neighbours."""
     smallest = edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("smallest"))
-    return edges.join(smallest, "node")
+    return edges.join(smallest.hint("merge"), "node")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
