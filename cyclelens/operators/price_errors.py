@@ -12,7 +12,7 @@ SHARE = 0.1  # and than this share of their median
 
 def _median(values: Column) -> Column:
     """The mean of the two middle values of an array of 2 * NEIGHBOURS numbers."""
-    in_order = F.array_sort(values)
+    in_order = F.sort_array(values)
     return (F.get(in_order, F.lit(NEIGHBOURS - 1)) + F.get(in_order, F.lit(NEIGHBOURS))) / 2
 
 
@@ -24,13 +24,14 @@ def suspect_days(closes: DataFrame) -> DataFrame:
     of a ticker are not judged.
     """
     by_date = Window.partitionBy("ticker").orderBy("trade_date")
-    before = F.collect_list("close").over(by_date.rowsBetween(-NEIGHBOURS, -1))
-    after = F.collect_list("close").over(by_date.rowsBetween(1, NEIGHBOURS))
-    around = closes.withColumn("around", F.concat(before, after)).where(F.size("around") == 2 * NEIGHBOURS)
-    middle = around.withColumn("neighbour_median", _median(F.col("around")))
-    spread = _median(F.transform("around", lambda close: F.abs(close - F.col("neighbour_median"))))
+    days = [*range(-NEIGHBOURS, 0), *range(1, NEIGHBOURS + 1)]
+    around = closes.withColumn("around", F.array(*(F.lag("close", -day).over(by_date) for day in days)))
+    judged = around.where(F.get("around", F.lit(0)).isNotNull() & F.get("around", F.lit(2 * NEIGHBOURS - 1)).isNotNull())
+    middle = judged.withColumn("neighbour_median", _median(F.col("around")))
     off = F.abs(F.col("close") - F.col("neighbour_median"))
-    return middle.where((off > SPREADS * spread) & (off > SHARE * F.abs("neighbour_median"))).select(
+    spread = _median(F.transform("around", lambda close: F.abs(close - F.col("neighbour_median"))))
+    # WHEN keeps the costly spread to the few days that are off by that share; AND may work out both sides.
+    return middle.where(F.when(off > SHARE * F.abs("neighbour_median"), off > SPREADS * spread)).select(
         "ticker", "trade_date", "close", "neighbour_median"
     )
 

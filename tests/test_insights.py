@@ -15,7 +15,7 @@ from cyclelens.operators.risk import daily_returns
 from cyclelens.operators.total_return import dividend_adjusted_closes
 from cyclelens.plans import insights
 from cyclelens.plans.history import history_cycles
-from tests.conftest import closes_df
+from tests.conftest import closes_df, ramp_rows
 
 DAY = dt.date(2020, 1, 1)
 CYCLES = "ticker string, cycle_year int, cycle_month int, return_pct double"
@@ -168,3 +168,9 @@ def test_jobs_run_on_stored_tables(spark, data_dir, scratch):
     assert insights.cycle_drawdowns(spark, root).where(F.col("max_drawdown_pct") > 0).count() == 0
     assert insights.market_seasonality(spark, root).count() == 12
     assert insights.fallback_total_return(spark, root).where("adj_close > close").count() == 0
+
+
+def test_spread_is_only_worked_out_for_days_that_are_far_off(spark, capsys):
+    price_errors.suspect_days(closes_df(spark, ramp_rows())).explain()
+    plan = capsys.readouterr().out
+    assert "CASE WHEN" in plan and "collect_list" not in plan
