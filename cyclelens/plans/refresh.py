@@ -21,6 +21,7 @@ from cyclelens.sources.bucketed import BUCKET, BucketedTable
 from cyclelens.sources.fallback import normalize_fallback
 from cyclelens.sources.fetch_log import (
     BAR_COLUMNS,
+    BAR_KEY,
     keyed_fetch_rows,
     latest_versions,
     quarantined_fetch_rows,
@@ -48,11 +49,23 @@ def _quarantine(fetches: DataFrame, path: str | None) -> None:
         quarantined_fetch_rows(fetches).write.mode("overwrite").parquet(path)
 
 
+def outdated_buckets(store: BucketedTable, rows: DataFrame) -> list[int]:
+    """Buckets where ``rows`` hold a bar that is missing from the stored ones or newer than there.
+
+    Only keys and versions are compared, which costs far less than a rewrite.
+    """
+    version = F.struct("fetched_at", "fetch_id")
+    latest = rows.groupBy(*BAR_KEY).agg(F.max(version).alias("landed"))
+    stored = store.read_rows().select(*BAR_KEY, version.alias("stored"))
+    both = latest.join(stored, list(BAR_KEY), "left")
+    return store.touched_buckets(both.where(F.col("stored").isNull() | (F.col("landed") > F.col("stored"))))
+
+
 def merge_bars(store: BucketedTable, fetches: DataFrame, quarantine: str | None = None) -> list[int]:
     """Merge new fetch rows into the stored bars; returns the bucket numbers rewritten.
 
-    Only buckets holding the rows' tickers are read and rewritten; a missing
-    table is created. Rows with an empty ticker key are written to
+    Only buckets that the rows change are read whole and rewritten, so merging
+    the same rows again writes nothing; a missing table is created. Rows with an empty ticker key are written to
     ``quarantine`` when given (overwriting it, so a replay writes them once).
     """
     if not store.exists():
@@ -60,8 +73,9 @@ def merge_bars(store: BucketedTable, fetches: DataFrame, quarantine: str | None
         return list(range(store.buckets))
     _quarantine(fetches, quarantine)
     rows = keyed_rows(fetches)
-    buckets = store.touched_buckets(rows)
+    buckets = outdated_buckets(store, rows)
     if buckets:
+        rows = store.with_bucket(rows).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
         merged = latest_versions(store.read_rows(buckets).select(*BAR_COLUMNS).unionByName(rows))
         store.replace_buckets(merged, buckets)
     return buckets

@@ -70,6 +70,14 @@ def test_bar_merge_equals_rebuild_and_is_idempotent(spark, scratch, odd_fetches)
     assert rows_of(store.read_rows(), BAR_COLUMNS) == once == rows_of(ingest_bars(odd_fetches), BAR_COLUMNS)
 
 
+def test_merging_stored_rows_again_writes_nothing(spark, scratch, odd_fetches):
+    store = BucketedTable(spark, f"{scratch}/bars", buckets=8)
+    merge_bars(store, odd_fetches)
+    before = store.snapshot()
+    assert merge_bars(store, odd_fetches) == []
+    assert store.snapshot() == before
+
+
 def test_bar_stream_resumes_without_loss_or_repeats(spark, scratch, odd_fetches):
     landing, out = f"{scratch}/landing", f"{scratch}/out"
     parts = slices_in_order(odd_fetches)
