@@ -138,6 +138,21 @@ def test_request_metrics_match_per_request_horizons(spark):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12), req
 
 
+def test_requests_are_served_without_reading_the_days_of_their_cycles(spark):
+    """The rows a request meets grow with its cycles, not with their trading days."""
+    index = HistoryIndex(closes_df(spark, ramp_rows()))
+    stored = index.cycles.where("cycle_year = 2021 AND cycle_month = 6").collect()
+    returns = [b / a - 1 for a, b in zip(*(
+        [c for _, d, c in ramp_rows() if first <= d <= last]
+        for first, last in ((D(2021, 5, 21), D(2021, 6, 17)), (D(2021, 5, 24), D(2021, 6, 18)))
+    ))]
+    mean = sum(returns) / len(returns)
+    assert [r.days.n for r in stored] == [len(returns)] == [20]
+    assert stored[0].days.mean == pytest.approx(mean)
+    assert stored[0].days.squares == pytest.approx(sum((r - mean) ** 2 for r in returns))
+    assert not hasattr(index, "days")
+
+
 def test_batch_study_csv_round_trip(spark, scratch):
     closes = closes_df(spark, ramp_rows())
     runs = spark.createDataFrame(
