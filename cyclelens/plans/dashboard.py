@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cyclelens.functions.calendar import month_label
 from cyclelens.operators import cycles as cyc
 from cyclelens.operators import expiry, lookback, reports, risk, weeks, ytd
-from cyclelens.plans.history import load_closes
+from cyclelens.plans.history import load_closes, price_log_bytes, ticker_tasks
 from cyclelens.sources import closes as cls
 from cyclelens.sources.storage import new_run_dir, write_table
 
@@ -53,9 +53,11 @@ class Dashboard:
         keys: Sequence[str] = ("ticker",),
         completed_only: bool = False,
         horizon: DataFrame | None = None,
+        tasks: int | None = None,
     ) -> None:
         """``month=None`` selects every month; ``horizon`` (closes already cut per series key)
-        replaces the cut of ``closes`` at ``as_of``, and ``lookback_n`` may then be a column."""
+        replaces the cut of ``closes`` at ``as_of``, and ``lookback_n`` may then be a column.
+        ``tasks`` splits the work on stored frames into that many parts by series."""
         self.all_closes = closes
         self.as_of = as_of
         self.month = month
@@ -63,6 +65,7 @@ class Dashboard:
         self.keys = list(keys)
         self.completed_only = completed_only
         self._horizon = horizon
+        self.tasks = tasks
 
     @cached_property
     def horizon(self) -> DataFrame:
@@ -220,9 +223,11 @@ class Dashboard:
 
         Jobs that write several datasets call this first, so each dataset
         starts from stored frames instead of recomputing them from raw tables.
+        A stored frame has lost its partitioning by series, so it is dealt out anew.
         """
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
+            frame = getattr(self, name).checkpoint(eager=True)
+            self.__dict__[name] = frame if self.tasks is None else frame.repartition(self.tasks, *self.keys)
         return self
 
     def row_counts(self, datasets: dict[str, DataFrame]) -> DataFrame:
@@ -245,7 +250,8 @@ def load_dashboard(spark: SparkSession, root: str, **params) -> Dashboard:
     Every dataset reads the horizon closes from two to four branches; keeping
     one stored copy means the fetch log is de-duplicated once per job.
     """
-    return Dashboard(load_closes(spark, root), **params).materialize(("horizon",))
+    tasks = ticker_tasks(spark, price_log_bytes(spark, root))
+    return Dashboard(load_closes(spark, root), tasks=tasks, **params).materialize(("horizon",))
 
 
 def history_horizon(spark: SparkSession, root: str) -> DataFrame:

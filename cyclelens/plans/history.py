@@ -18,33 +18,60 @@ from cyclelens.sources import closes as cls
 from cyclelens.sources.fallback import normalize_fallback
 from cyclelens.sources.fetch_log import ingest_bars, quarantined_fetch_rows
 from cyclelens.sources.storage import new_run_dir, stored, write_table
-from cyclelens.sources.tables import read_table
+from cyclelens.sources.tables import read_table, stored_bytes
+
+# Stored price logs behind one task of work by ticker: about 400,000 fetched bars.
+LOG_BYTES_PER_TASK = 8 * 1024 * 1024
+
+
+def ticker_tasks(spark: SparkSession, log_bytes: int) -> int | None:
+    """How many tasks to split work by ticker into; None leaves small logs to the session's settings.
+
+    Windows and sorts hold their whole partition. With a fixed number of
+    partitions, a task's memory would grow with the number of tickers.
+    """
+    tasks = -(-log_bytes // LOG_BYTES_PER_TASK)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def by_ticker(closes: DataFrame, log_bytes: int = 0) -> DataFrame:
+    """``closes`` hash-partitioned by ticker, into more partitions the larger the logs they come from."""
+    tasks = ticker_tasks(closes.sparkSession, log_bytes)
+    return closes.repartition("ticker") if tasks is None else closes.repartition(tasks, "ticker")
 
 
 def closes_from(
-    fetches: DataFrame, fallback_prices: DataFrame, tickers: Sequence[str] | None = None
+    fetches: DataFrame, fallback_prices: DataFrame, tickers: Sequence[str] | None = None, log_bytes: int = 0
 ) -> DataFrame:
     """Close series of every ticker, or of ``tickers``, from the raw primary log and the secondary snapshot.
 
     The result is hash-partitioned by ticker. After de-duplication a ticker
     holds at most one close per calendar day, so this partitioning is bounded
     per key, and every later aggregate, join and window led by the ticker
-    reuses it instead of shuffling again.
+    reuses it instead of shuffling again. ``log_bytes``, the stored size of both
+    tables, sets the number of partitions.
     """
-    return cls.closes_from_logs(fetches, fallback_prices, tickers).repartition("ticker")
+    return by_ticker(cls.closes_from_logs(fetches, fallback_prices, tickers), log_bytes)
 
 
-def closes_from_bars(merged_bars: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+def closes_from_bars(merged_bars: DataFrame, listed: DataFrame | None = None, log_bytes: int = 0) -> DataFrame:
     """Close series from a stored table of merged bars, of the tickers in ``listed(ticker)`` if given."""
     closes = cls.close_series(merged_bars)
     if listed is not None:
         closes = closes.join(listed.select("ticker").distinct(), "ticker", "left_semi")
-    return closes.repartition("ticker")
+    return by_ticker(closes, log_bytes)
+
+
+def price_log_bytes(spark: SparkSession, root: str) -> int:
+    return stored_bytes(spark, root, "price_fetches", "fallback_prices")
 
 
 def load_closes(spark: SparkSession, root: str, tickers: Sequence[str] | None = None) -> DataFrame:
     return closes_from(
-        read_table(spark, root, "price_fetches"), read_table(spark, root, "fallback_prices"), tickers
+        read_table(spark, root, "price_fetches"),
+        read_table(spark, root, "fallback_prices"),
+        tickers,
+        price_log_bytes(spark, root) if tickers is None else 0,
     )
 
 

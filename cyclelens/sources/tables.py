@@ -82,3 +82,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a stored table with its declared schema, so a drifted file fails loudly."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def stored_bytes(spark: SparkSession, root: str, *names: str) -> int:
+    """Size of stored tables, to split the work on them into tasks that stay small."""
+    total = 0
+    for name in names:
+        location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        total += files.getContentSummary(location).getLength()
+    return total

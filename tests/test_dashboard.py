@@ -152,3 +152,20 @@ def test_report_text(spark):
     m = {r.ticker: r for r in metrics_report(metrics).collect()}
     assert (m["A"].mean_text, m["A"].std_text, m["A"].vol_text, m["A"].sharpe_text) == ("+1.23%", "0.40%", "N/A", "1.00")
     assert (m["B"].mean_text, m["B"].mean_class, m["B"].sharpe_text) == ("+0.00%", "zero", "N/A")
+
+
+def test_stored_frames_stay_split_by_series(spark, scratch, monkeypatch):
+    """Large logs are split into more tasks by ticker, also after frames were stored."""
+    from cyclelens.plans import dashboard, history
+    from cyclelens.sources.tables import FALLBACK_PRICES_SCHEMA, PRICE_FETCHES_SCHEMA
+
+    seen = dt.datetime(2026, 1, 1)
+    rows = [(1, t, d, c, c, c, c, c, 1, seen, seen) for t, d, c in ramp_rows()]
+    spark.createDataFrame(rows, PRICE_FETCHES_SCHEMA).write.parquet(f"{scratch}/price_fetches.parquet")
+    spark.createDataFrame([], FALLBACK_PRICES_SCHEMA).write.parquet(f"{scratch}/fallback_prices.parquet")
+    size = history.price_log_bytes(spark, scratch)
+    assert history.ticker_tasks(spark, size) is None
+    monkeypatch.setattr(history, "LOG_BYTES_PER_TASK", size // 200)
+    tasks = history.ticker_tasks(spark, size)
+    assert tasks >= 200
+    assert dashboard.load_dashboard(spark, scratch).horizon.rdd.getNumPartitions() == tasks
