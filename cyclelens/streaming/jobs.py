@@ -14,7 +14,7 @@ from cyclelens.plans.serving import HistoryIndex, request_metrics
 from cyclelens.sources.bucketed import BucketedTable
 from cyclelens.sources.fallback import normalize_fallback
 from cyclelens.sources.fetch_log import BAR_COLUMNS
-from cyclelens.sources.storage import new_run_dir
+from cyclelens.sources.storage import new_run_dir, shared_dir
 from cyclelens.sources.tables import DASHBOARD_REQUESTS_SCHEMA, PRICE_FETCHES_SCHEMA
 
 SERVED_SCHEMA = T.StructType(
@@ -139,11 +139,15 @@ def stream_cycle_returns(
     out_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run the cycles stream over the fetch files in ``fetch_dir`` and return the cycles table."""
+    """Run the cycles stream over the fetch files in ``fetch_dir`` and return the cycles table.
+
+    The secondary vendor's bars are prepared once, as every batch reads them several times.
+    """
     target = out_dir or new_run_dir(spark, "cycle-stream")
+    shared_dir(spark)
     query = start_cycle_stream(
         read_fetch_stream(spark, fetch_dir, files_per_batch),
-        normalize_fallback(fallback_prices),
+        normalize_fallback(fallback_prices).select("ticker", "trade_date", "close").checkpoint(eager=True),
         f"{target}/bars",
         f"{target}/cycles",
         f"{target}/checkpoint",

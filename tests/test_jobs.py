@@ -103,6 +103,21 @@ def test_cycle_stream_ends_equal_to_full_computation(spark, scratch, odd_fetches
     assert rows_of(got, want.columns) == rows_of(want)
 
 
+def test_cycle_stream_prepares_secondary_bars_once(spark, scratch, monkeypatch, capsys):
+    """Batches read stored bars of the secondary vendor instead of choosing among its rows again."""
+    from cyclelens.sources.tables import FALLBACK_PRICES_SCHEMA, PRICE_FETCHES_SCHEMA
+
+    seen = dt.datetime(2026, 1, 1)
+    rows = [(1, t, d, c, c, c, c, c, 1, seen, seen) for t, d, c in ramp_rows()[:5]]
+    land([spark.createDataFrame(rows, PRICE_FETCHES_SCHEMA)], f"{scratch}/landing")
+    secondary = spark.createDataFrame([("B", seen, "UTC", 1.0, 1.0, 1.0, 1.0, 1, 0.0, 0.0, seen)], FALLBACK_PRICES_SCHEMA)
+    given = []
+    monkeypatch.setattr(jobs, "refresh_from_rows", lambda bars, cycles, fallback, batch: given.append(fallback))
+    with pytest.raises(FileNotFoundError):  # no batch has written cycles
+        jobs.stream_cycle_returns(spark, f"{scratch}/landing/slice_*", secondary, out_dir=f"{scratch}/o")
+    assert given and "Aggregate" not in plan_text(given[0], capsys)
+
+
 def brute_force_metrics(spark, closes, req):
     board = Dashboard(closes, as_of=req[4], month=req[2], lookback_n=req[3])
     rows = board.month_metrics.where(F.col("ticker") == req[1]).collect()
