@@ -55,9 +55,9 @@ def outdated_buckets(store: BucketedTable, rows: DataFrame) -> list[int]:
     Only keys and versions are compared, which costs far less than a rewrite.
     """
     version = F.struct("fetched_at", "fetch_id")
-    latest = rows.groupBy(*BAR_KEY).agg(F.max(version).alias("landed"))
+    landed = rows.select(*BAR_KEY, version.alias("landed"))
     stored = store.read_rows().select(*BAR_KEY, version.alias("stored"))
-    both = latest.join(stored, list(BAR_KEY), "left")
+    both = landed.join(stored, list(BAR_KEY), "left")
     return store.touched_buckets(both.where(F.col("stored").isNull() | (F.col("landed") > F.col("stored"))))
 
 
