@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclelens.functions.text import parse_ticker_list
 from cyclelens.operators import summaries
-from cyclelens.plans.history import closes_from_bars, fallback_merge, history_cycles, load_closes
+from cyclelens.plans.history import closes_from_bars, fallback_merge, history_cycles, load_closes, price_log_bytes
 from cyclelens.sources.storage import new_run_dir, write_table
 from cyclelens.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def watchlist_basket(spark: SparkSession, root: str, out_dir: str | None = None)
     parsed = parsed_lists(read_table(spark, root, "watchlists"))
     write_table(quarantined_lists(parsed), f"{target}/quarantine")
     members = list_tickers(parsed)
-    closes = closes_from_bars(fallback_merge(spark, root, target), members)
+    closes = closes_from_bars(fallback_merge(spark, root, target), members, price_log_bytes(spark, root))
     return summaries.seasonal_summary(
         basket_returns(members, history_cycles(closes)),
         keys=("list_id",),
