@@ -2,8 +2,10 @@
 
 Every valid run is resolved to its distinct tickers. A study window
 (ticker, start_year, end_year) is its own close series, scanned from December 1
-before the first year to before January 15 after the last, so identical
-windows requested by many runs are computed once and joined back to the runs.
+before the first year to before January 15 after the last; identical windows
+requested by many runs are computed once and joined back to the runs. Of the
+scanned closes only the ends are kept: the cycles between them are those of the
+ticker's whole history.
 Closes are matched to windows through an equi-join on (ticker, year) rather
 than a range join on the ticker alone, which keeps a popular ticker's work
 spread over its years.
@@ -140,9 +142,22 @@ def window_closes(closes: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def window_cycles(scanned: DataFrame) -> DataFrame:
-    """Cycles of each study window, kept when their ending year lies in the window's range."""
-    cycles = cyc.cycle_returns(expiry.expiry_schedule(scanned, WINDOW_KEYS), WINDOW_KEYS)
+def window_spans(scanned: DataFrame) -> DataFrame:
+    """First and last trading day of each study window that holds closes, with the last close."""
+    return scanned.groupBy(*WINDOW_KEYS).agg(
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        F.max_by("close", "trade_date").alias("last_close"),
+    )
+
+
+def window_cycles(closes: DataFrame, spans: DataFrame) -> DataFrame:
+    """Cycles of each study window, kept when their ending year lies in the window's range.
+
+    A ticker's cycles are built once, however many windows it is studied in.
+    """
+    history = cyc.cycle_returns(expiry.expiry_schedule(closes))
+    cycles = cyc.cycles_between(history, spans, WINDOW_KEYS)
     return cyc.cycles_in_years(cycles, F.col("start_year"), F.col("end_year"))
 
 
@@ -173,16 +188,15 @@ def plan_batch_study(runs: DataFrame, closes: DataFrame, materialize: bool = Fal
         # Details, summaries and missing tickers all read these; keep one copy
         # in the shared checkpoint folder instead of recomputing per output.
         members = members.checkpoint(eager=True)
-        scanned = window_closes(closes, members).checkpoint(eager=True)
-        cycles = window_cycles(scanned).checkpoint(eager=True)
+        spans = window_spans(window_closes(closes, members)).checkpoint(eager=True)
+        cycles = window_cycles(closes, spans).checkpoint(eager=True)
     else:
-        scanned = window_closes(closes, members)
-        cycles = window_cycles(scanned)
+        spans = window_spans(window_closes(closes, members))
+        cycles = window_cycles(closes, spans)
     window_summary = summaries.seasonal_summary(cycles, WINDOW_KEYS)
     details = members.join(cycles, list(WINDOW_KEYS)).select("run_id", *DETAIL_COLUMNS)
     summary = members.join(window_summary, list(WINDOW_KEYS)).select("run_id", *SUMMARY_COLUMNS)
-    present = scanned.select(*WINDOW_KEYS).distinct()
-    missing = members.join(present, list(WINDOW_KEYS), "left_anti").select("run_id", "ticker")
+    missing = members.join(spans, list(WINDOW_KEYS), "left_anti").select("run_id", "ticker")
     return BatchStudy(checked=checked, details=details, summary=summary, missing=missing)
 
 
