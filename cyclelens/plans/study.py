@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from cyclelens.functions.text import parse_ticker_list
 from cyclelens.operators import cycles as cyc
 from cyclelens.operators import expiry, summaries
-from cyclelens.plans.history import load_closes
+from cyclelens.plans.history import load_closes, stored_closes
 from cyclelens.sources import closes as cls
 from cyclelens.sources.storage import new_run_dir, stored, write_table
 from cyclelens.sources.tables import read_table
@@ -244,7 +244,8 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _study(spark: SparkSession, root: str, materialize: bool = False) -> BatchStudy:
-    return plan_batch_study(read_table(spark, root, "study_runs"), load_closes(spark, root), materialize)
+    closes = stored_closes(spark, root) if materialize else load_closes(spark, root)
+    return plan_batch_study(read_table(spark, root, "study_runs"), closes, materialize)
 
 
 def run_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
