@@ -169,3 +169,34 @@ def test_stored_frames_stay_split_by_series(spark, scratch, monkeypatch):
     tasks = history.ticker_tasks(spark, size)
     assert tasks >= 200
     assert dashboard.load_dashboard(spark, scratch).horizon.rdd.getNumPartitions() == tasks
+
+
+def test_joins_of_days_with_months_are_split_as_asked(ramp, board):
+    """Their parts follow the size of the logs, not the session's number of shuffle partitions."""
+    split = Dashboard(ramp, as_of=RAMP_AS_OF, month=1, lookback_n=10, tasks=11)
+    for name in ("week_bucket_returns", "cycle_daily_returns"):
+        assert split.dataset(name).rdd.getNumPartitions() == 11
+        assert sorted(split.dataset(name).collect()) == sorted(board.dataset(name).collect())
+
+
+def test_versions_of_a_large_log_are_chosen_in_more_parts(spark):
+    from cyclelens.sources.fetch_log import adjusted_closes
+    from cyclelens.sources.tables import PRICE_FETCHES_SCHEMA
+
+    day = D(2026, 1, 5)
+    rows = [(k, "A", day, c, c, c, c, c, 1, *[dt.datetime(2026, 1, 5 + k)] * 2) for k, c in ((1, 10.0), (2, 11.0))]
+    closes = adjusted_closes(spark.createDataFrame(rows, PRICE_FETCHES_SCHEMA), tasks=11)
+    assert closes.rdd.getNumPartitions() == 11
+    assert [tuple(r) for r in closes.collect()] == [("A", day, 11.0)]
+
+
+def test_bundle_works_out_shared_datasets_once(ramp, scratch):
+    """Datasets derived from the padded years or the week returns read their stored tables."""
+    from cyclelens.plans.dashboard import write_bundle
+
+    split = Dashboard(ramp, as_of=RAMP_AS_OF, month=1, lookback_n=10, tasks=3)
+    paths = write_bundle(split, scratch)
+    sources = {"pad_missing_years": "year_month_matrix", "week_bucket_returns": "weekly_by_month"}
+    for source, derived in sources.items():
+        files = split.dataset(derived).inputFiles()
+        assert files and all(paths[source] in file for file in files)
